@@ -13,7 +13,7 @@ import datetime as dt
 import hashlib
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -59,29 +59,54 @@ class MartStore:
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
     def replace_slices(self, name: str, df: DataFrame, date_col: str,
-                       dates: list[dt.date] | None = None) -> None:
+                       dates: list | None = None) -> int:
         """Overwrite the date slices present in ``df``; also clear each of
-        ``dates`` that ``df`` has no row for.  Other slices stay untouched."""
+        ``dates`` that ``df`` has no row for.  Other slices stay untouched.
+        Returns the number of rows written."""
         cols = [c for c in df.columns if c != date_col] + [date_col]
         df = df.select(*cols)
         t = self.ensure(name, self._ddl(df), date_col)
+        # The dates and row count written are observed during the write
+        # itself, so the (possibly expensive) plan runs once.
+        obs = Observation(f"slices_{_ident(name)}")
+        observed = df.observe(obs, F.collect_set(F.col(date_col)).alias("dates"),
+                              F.count(F.lit(1)).alias("rows"))
         # One task per date slice keeps files per slice few; AQE splits big slices.
-        df.repartition(date_col).write.insertInto(t, overwrite=True)
+        (observed.repartition(date_col).write.option("partitionOverwriteMode", "dynamic")
+                 .insertInto(t, overwrite=True))
+        metrics = obs.get
+        self.spark.catalog.refreshTable(t)
+        written = set(metrics.get("dates") or [])
         if dates:
-            present = {r[0] for r in df.select(date_col).distinct().collect()}
-            data_cols = ", ".join(f"`{c}`" for c in cols[:-1])
-            for d in sorted(set(dates) - present):
-                self.spark.sql(f"INSERT OVERWRITE TABLE {t} PARTITION ({date_col} = DATE'{d.isoformat()}') "
-                               f"SELECT {data_cols} FROM {t} WHERE false")
+            empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                              for f in df.schema.fields if f.name != date_col)
+            for d in sorted(set(dates) - written):
+                self.spark.sql(f"INSERT OVERWRITE TABLE {t} PARTITION ({date_col} = '{d.isoformat()}') "
+                               f"SELECT {empty} WHERE false")
+            self.spark.catalog.refreshTable(t)
+        return int(metrics.get("rows") or 0)
+
+    def partition_dates(self, name: str, date_col: str) -> set[dt.date]:
+        """Dates of the stored slices, from the catalog (no data is read)."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table_name(name)}").collect()
+        out = set()
+        for (spec,) in rows:
+            for part in spec.split("/"):
+                k, v = part.split("=", 1)
+                if k == date_col and v not in ("", "__HIVE_DEFAULT_PARTITION__"):
+                    out.add(dt.date.fromisoformat(v))
+        return out
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole unpartitioned table."""
         t = self.ensure(name, self._ddl(df), None)
         df.write.insertInto(t, overwrite=True)
+        self.spark.catalog.refreshTable(t)
 
     def append(self, name: str, df: DataFrame) -> None:
         t = self.ensure(name, self._ddl(df), None)
         df.write.insertInto(t, overwrite=False)
+        self.spark.catalog.refreshTable(t)
 
     def insert_if_absent(self, name: str, df: DataFrame, key: list[str],
                          partition_col: str | None = None) -> int:
@@ -100,8 +125,10 @@ class MartStore:
         staged = f"{name}__incoming"
         st = self.ensure(staged, self._ddl(df), None)
         fresh.write.insertInto(st, overwrite=True)
+        self.spark.catalog.refreshTable(st)
         incoming = self.spark.table(st)
         n = incoming.count()
         if n:
             incoming.write.insertInto(t, overwrite=False)
+            self.spark.catalog.refreshTable(t)
         return n
