@@ -21,14 +21,9 @@ def parse_day_first(col: Column | str, sep: str) -> Column:
     result must be a real calendar date (``30-02-2018`` is rejected).
     """
     c = F.col(col) if isinstance(col, str) else col
-    pat = _day_first_pattern(sep)
-    iso = F.concat_ws(
-        "-",
-        F.regexp_extract(c, pat, 3),
-        F.lpad(F.regexp_extract(c, pat, 2), 2, "0"),
-        F.lpad(F.regexp_extract(c, pat, 1), 2, "0"),
-    )
-    return F.when(c.rlike(pat), F.try_to_date(iso, "yyyy-MM-dd"))
+    # The pattern fixes the shape; the lenient one- or two-digit fields of
+    # 'd' and 'M' then parse it, and an impossible date gives NULL.
+    return F.when(c.rlike(_day_first_pattern(sep)), F.try_to_date(c, f"d{sep}M{sep}yyyy"))
 
 
 def report_period_columns(argument: Column | str) -> dict[str, Column]:

@@ -24,6 +24,20 @@ class LedgerRun:
         self.data_dir = data_dir
         self.cal = calendar
 
+    STAGED = ("postings", "balances", "accounts", "rates", "currencies", "chart")
+
+    def materialize(self, store, names=STAGED) -> "LedgerRun":
+        """Write the named staged tables (and the resolved rates) to ``store``
+        once and read them back, so a job with several actions does not
+        recompute staging; the written tables also cut the lineage."""
+        for n in names:
+            store.overwrite(f"stg_{n}", getattr(self, n))
+            self.__dict__[n] = store.read(f"stg_{n}")
+        if "rates" in names and "currencies" in names:
+            store.overwrite("stg_rate_table", self.rate_table)
+            self.__dict__["rate_table"] = store.read("stg_rate_table")
+        return self
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

@@ -80,8 +80,8 @@ def write_turnover(run: LedgerRun, store: MartStore, log: RunLog, dates: list[dt
 
 def daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover mart for every date of the staged postings, written slice by slice."""
-    run = LedgerRun(spark, data_dir)
     store = new_store(spark, "daily_turnover")
+    run = LedgerRun(spark, data_dir).materialize(store, ("postings", "accounts", "rates", "currencies"))
     return write_turnover(run, store, RunLog(store))
 
 
@@ -107,8 +107,8 @@ def write_balances(run: LedgerRun, store: MartStore, log: RunLog) -> DataFrame:
 
 def backfill_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover and balance marts for the whole range in one set-based run."""
-    run = LedgerRun(spark, data_dir)
     store = new_store(spark, "backfill_balances")
+    run = LedgerRun(spark, data_dir).materialize(store, ("postings", "balances", "accounts", "rates", "currencies"))
     log = RunLog(store)
     cal = run.cal
     note = f"from={cal.start.isoformat()} to={cal.end.isoformat()}"
@@ -133,8 +133,9 @@ def daily_balance(spark: SparkSession, data_dir: str, calendar: LedgerCalendar =
     A completion marker per day is written after its slice, which lets an
     interrupted run resume (see :func:`resume_balances`).
     """
-    run = LedgerRun(spark, data_dir, calendar)
     store = store or new_store(spark, "daily_balance")
+    run = LedgerRun(spark, data_dir, calendar).materialize(
+        store, ("postings", "balances", "accounts", "rates", "currencies"))
     prepare_roll_forward(run, store)
     return roll_forward(run, store, stop_after=stop_after)
 
@@ -197,11 +198,11 @@ def backfill_resume(spark: SparkSession, data_dir: str, stop_after: dt.date = dt
     """Interrupt the daily roll-forward after ``stop_after`` (with the next
     day half written), then restart it: it continues from the first day
     without a completion marker, reading the stored day before."""
-    run = LedgerRun(spark, data_dir)
     store = new_store(spark, "backfill_resume")
+    run = LedgerRun(spark, data_dir).materialize(store, ("postings", "balances", "accounts", "rates", "currencies"))
     prepare_roll_forward(run, store)
     roll_forward(run, store, stop_after=stop_after, partial_next=True)
-    return roll_forward(LedgerRun(spark, data_dir), store)
+    return roll_forward(run, store)
 
 
 def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,8 +283,8 @@ def rows_written(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover job called for every day of the range, one logged run per call;
     returns the runs' final states without ids and timestamps."""
-    run = LedgerRun(spark, data_dir)
     store = new_store(spark, "run_audit")
+    run = LedgerRun(spark, data_dir).materialize(store, ("postings", "accounts", "rates", "currencies"))
     log = RunLog(store)
     write_turnover(run, store, log, dates=run.cal.days())
     return log.state().select("note", "dag_id", "task_id", "status", "rows_loaded")
