@@ -4,7 +4,89 @@ the Spark jobs with these statements."""
 
 from __future__ import annotations
 
-SQL: dict[str, str] = {}
+# Usable postings: every row with a twin (equal but for line_no) removed,
+# strict D-M-YYYY dates, amounts as cents rounded half-up from their text.
+STAGED_POSTINGS = r"""
+SELECT CAST(try_strptime(oper_date, '%d-%m-%Y') AS DATE) AS oper_date, credit_account_rk, debet_account_rk,
+       CAST(CAST(credit_amount AS VARCHAR) AS DECIMAL(18,2)) AS credit_amount,
+       CAST(CAST(debet_amount AS VARCHAR) AS DECIMAL(18,2)) AS debet_amount, extract_file, line_no
+FROM (SELECT *, count(*) OVER (PARTITION BY oper_date, credit_account_rk, debet_account_rk, credit_amount,
+                                            debet_amount, extract_file) AS n
+      FROM ft_posting_f) p
+WHERE n = 1 AND regexp_full_match(oper_date, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+  AND try_strptime(oper_date, '%d-%m-%Y') IS NOT NULL
+"""
+
+# Account versions: twins removed, then the last delivered line per key.
+STAGED_ACCOUNTS = r"""
+SELECT data_actual_date, data_actual_end_date, account_rk, account_number, char_type, currency_rk, currency_code
+FROM (SELECT *, row_number() OVER (PARTITION BY data_actual_date, account_rk
+                                   ORDER BY extract_file DESC, line_no DESC) AS rn
+      FROM (SELECT *, count(*) OVER (PARTITION BY data_actual_date, data_actual_end_date, account_rk,
+                                     account_number, char_type, currency_rk, currency_code, extract_file) AS n
+            FROM md_account_d) t
+      WHERE n = 1) u
+WHERE rn = 1
+"""
+
+# Balance snapshots: twins removed, strict D.M.YYYY dates, last line per key.
+STAGED_BALANCES = r"""
+SELECT on_date, account_rk, currency_rk, balance_out
+FROM (SELECT CAST(try_strptime(on_date, '%d.%m.%Y') AS DATE) AS on_date, account_rk, currency_rk,
+             CAST(CAST(balance_out AS VARCHAR) AS DECIMAL(18,2)) AS balance_out,
+             row_number() OVER (PARTITION BY try_strptime(on_date, '%d.%m.%Y'), account_rk
+                                ORDER BY extract_file DESC, line_no DESC) AS rn
+      FROM (SELECT *, count(*) OVER (PARTITION BY on_date, account_rk, currency_rk, balance_out, extract_file) AS n
+            FROM ft_balance_f) t
+      WHERE n = 1 AND regexp_full_match(on_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+        AND try_strptime(on_date, '%d.%m.%Y') IS NOT NULL) u
+WHERE rn = 1
+"""
+
+# Balances whose account has no version at all.
+ORPHAN_BALANCES = f"""
+SELECT b.on_date, b.account_rk, b.currency_rk, b.balance_out
+FROM ({STAGED_BALANCES}) b
+WHERE NOT EXISTS (SELECT 1 FROM ({STAGED_ACCOUNTS}) a WHERE a.account_rk = b.account_rk)
+"""
+
+# Postings delivered after their operation date, by day and delivery day.
+LATE_POSTINGS = f"""
+SELECT oper_date, delivered_on, CAST(delivered_on - oper_date AS INTEGER) AS lag_days,
+       count(*) AS postings, coalesce(sum(debet_amount), 0) AS debet_total
+FROM (SELECT *, CAST(strptime(regexp_extract(extract_file, '([0-9]{{8}})', 1), '%Y%m%d') AS DATE) AS delivered_on
+      FROM ({STAGED_POSTINGS}) s) p
+WHERE delivered_on > oper_date
+GROUP BY oper_date, delivered_on
+"""
+
+# Postings, distinct debit and credit accounts and debit value per day.
+DAILY_POSTING_VOLUME = f"""
+SELECT oper_date, count(*) AS postings, count(DISTINCT debet_account_rk) AS debit_accounts,
+       count(DISTINCT credit_account_rk) AS credit_accounts, coalesce(sum(debet_amount), 0) AS debet_total
+FROM ({STAGED_POSTINGS}) s
+GROUP BY oper_date
+"""
+
+# Legs summed per account and day.
+SUM_LEGS = f"""
+SELECT on_date, account_rk, coalesce(sum(c), 0) AS credit_amount, coalesce(sum(d), 0) AS debet_amount,
+       count(*) AS legs
+FROM (SELECT oper_date AS on_date, credit_account_rk AS account_rk, credit_amount AS c, 0 AS d FROM ({STAGED_POSTINGS}) s
+      UNION ALL
+      SELECT oper_date, debet_account_rk, 0, debet_amount FROM ({STAGED_POSTINGS}) s) legs
+GROUP BY on_date, account_rk
+"""
+
+SQL: dict[str, str] = {
+    "full_reload": STAGED_POSTINGS,
+    "upsert_accounts": STAGED_ACCOUNTS,
+    "upsert_balances": STAGED_BALANCES,
+    "orphan_balances": ORPHAN_BALANCES,
+    "late_postings": LATE_POSTINGS,
+    "daily_posting_volume": DAILY_POSTING_VOLUME,
+    "sum_legs": SUM_LEGS,
+}
 
 
 def all_sql() -> dict[str, str]:
