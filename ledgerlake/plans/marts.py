@@ -141,12 +141,12 @@ def daily_balance(spark: SparkSession, data_dir: str, calendar: LedgerCalendar =
 
 
 def prepare_roll_forward(run: LedgerRun, store: MartStore) -> None:
-    cal = run.cal
+    """Write the inputs every daily step reads: turnover and the account-day
+    spine by date, and the seed rows of the balance mart."""
     if not spark_table_exists(store, "rf_turnover"):
         store.replace_slices("rf_turnover", run.turnover_in_range(), "on_date")
         store.replace_slices("rf_spine", run.spine.select("on_date", "account_rk", "char_type"), "on_date")
         store.insert_if_absent("dm_account_balance_f", run.seed, ["on_date", "account_rk"], partition_col="on_date")
-        store.append("rf_done", run.spark.createDataFrame([(cal.seed_date,)], "on_date date"))
 
 
 def spark_table_exists(store: MartStore, name: str) -> bool:
@@ -154,14 +154,19 @@ def spark_table_exists(store: MartStore, name: str) -> bool:
 
 
 def completed_days(store: MartStore) -> set[dt.date]:
-    if not spark_table_exists(store, "rf_done"):
+    """Days whose balance slice is completely stored: those with a
+    successful finish event in the run log, written after the slice."""
+    if not spark_table_exists(store, RunLog.TABLE):
         return set()
-    return {r[0] for r in store.read("rf_done").collect()}
+    done = (RunLog(store).state()
+            .where((F.col("task_id") == "dm_account_balance") & (F.col("status") == "SUCCESS"))
+            .select("note").collect())
+    return {dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in done if r[0].startswith("on_date=")}
 
 
 def roll_forward(run: LedgerRun, store: MartStore, stop_after: dt.date | None = None,
                  partial_next: bool = False) -> DataFrame:
-    """Run the daily steps from the first day without a completion marker."""
+    """Run the daily steps from the first day not completely stored."""
     cal = run.cal
     log = RunLog(store)
     done = completed_days(store)
@@ -174,19 +179,18 @@ def roll_forward(run: LedgerRun, store: MartStore, stop_after: dt.date | None =
                                    spine.where(F.col("on_date") == F.lit(d)))
         note = f"on_date={d.isoformat()}"
         with log.runs(DAG, "dm_account_balance", [note]) as counts:
-            store.replace_slices("dm_account_balance_f", rows, "on_date", [d])
-            counts[note] = store.read("dm_account_balance_f").where(F.col("on_date") == F.lit(d)).count()
-        store.append("rf_done", run.spark.createDataFrame([(d,)], "on_date date"))
+            counts[note] = store.replace_slices("dm_account_balance_f", rows, "on_date", [d])
         if stop_after is not None and d >= stop_after:
             if partial_next and d < cal.end:
-                # Simulates a crash part-way through the next day: some rows
-                # land in its slice but its completion marker is never written.
-                # Only the asset accounts' rows of that day are written.
+                # Simulates a crash part-way through the next day: some of its
+                # rows (the asset accounts') land in its slice, but the run
+                # never records its successful finish.
                 nxt = d + dt.timedelta(days=1)
                 day_rows = ledger.balance_step(
                     store.read("dm_account_balance_f").where(F.col("on_date") == F.lit(d)),
                     turnover.where(F.col("on_date") == F.lit(nxt)),
                     spine.where((F.col("on_date") == F.lit(nxt)) & ledger.is_asset()))
+                log.start(DAG, "dm_account_balance", [f"on_date={nxt.isoformat()}"])
                 store.replace_slices("dm_account_balance_f", day_rows, "on_date", [nxt])
             break
     return (store.read("dm_account_balance_f")
