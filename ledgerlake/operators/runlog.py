@@ -66,7 +66,7 @@ def task_run_summary(state: DataFrame) -> DataFrame:
 
 def stuck_runs(state: DataFrame, images: DataFrame, min_age_hours: float = 24.0) -> DataFrame:
     """Unfinished runs that started at least ``min_age_hours`` before the
-    log's latest start.  The reference time is one scalar, fetched first."""
+    log's latest start.  "Now" is one scalar, fetched first."""
     now = images.agg(F.max("started_at")).first()[0]
     if now is None:
         return state.where(F.lit(False)).select("run_id", "dag_id", "task_id", "started_at",
