@@ -78,6 +78,206 @@ FROM (SELECT oper_date AS on_date, credit_account_rk AS account_rk, credit_amoun
 GROUP BY on_date, account_rk
 """
 
+
+# Rate intervals: twins removed, last delivered line per (start, currency).
+STAGED_RATES = r"""
+SELECT data_actual_date, data_actual_end_date, currency_rk,
+       CAST(CAST(reduced_cource AS VARCHAR) AS DECIMAL(18,8)) AS reduced_cource, code_iso_num
+FROM (SELECT *, row_number() OVER (PARTITION BY data_actual_date, currency_rk
+                                   ORDER BY extract_file DESC, line_no DESC) AS rn
+      FROM (SELECT *, count(*) OVER (PARTITION BY data_actual_date, data_actual_end_date, currency_rk,
+                                                  reduced_cource, code_iso_num, extract_file) AS n
+            FROM md_exchange_rate_d) t
+      WHERE n = 1) u
+WHERE rn = 1
+"""
+
+# Currency versions with trimmed, three-character codes (blank becomes NULL).
+STAGED_CURRENCIES = r"""
+SELECT currency_rk, data_actual_date, data_actual_end_date, currency_code, code_iso_char
+FROM (SELECT currency_rk, data_actual_date, data_actual_end_date,
+             nullif(substring(regexp_replace(currency_code, '^\s+|\s+$', '', 'g'), 1, 3), '') AS currency_code,
+             nullif(substring(regexp_replace(code_iso_char, '^\s+|\s+$', '', 'g'), 1, 3), '') AS code_iso_char,
+             row_number() OVER (PARTITION BY currency_rk, data_actual_date ORDER BY extract_file DESC, line_no DESC) AS rn
+      FROM (SELECT *, count(*) OVER (PARTITION BY currency_rk, data_actual_date, data_actual_end_date,
+                                                  currency_code, code_iso_char, extract_file) AS n
+            FROM md_currency_d) t
+      WHERE n = 1) u
+WHERE rn = 1
+"""
+
+# Chart of accounts: twins removed, last delivered line per (ledger, start).
+STAGED_CHART = r"""
+SELECT chapter, chapter_name, section_number, section_name, subsection_name, ledger1_account,
+       ledger1_account_name, ledger_account, ledger_account_name, characteristic, start_date, end_date
+FROM (SELECT *, row_number() OVER (PARTITION BY ledger_account, start_date ORDER BY extract_file DESC, line_no DESC) AS rn
+      FROM (SELECT *, count(*) OVER (PARTITION BY chapter, chapter_name, section_number, section_name,
+                                     subsection_name, ledger1_account, ledger1_account_name, ledger_account,
+                                     ledger_account_name, characteristic, start_date, end_date, extract_file) AS n
+            FROM md_ledger_account_s) t
+      WHERE n = 1) u
+WHERE rn = 1
+"""
+
+# One rate per currency and day: the latest-starting valid row, else 1.
+RATE_TABLE = f"""
+WITH r AS ({STAGED_RATES}), c AS ({STAGED_CURRENCIES}),
+keys AS (SELECT currency_rk FROM r UNION SELECT currency_rk FROM c),
+days AS (SELECT CAST(d AS DATE) AS on_date
+         FROM generate_series(TIMESTAMP '2017-12-31', TIMESTAMP '2018-06-30', INTERVAL 1 DAY) t(d)),
+grid AS (SELECT k.currency_rk, d.on_date FROM keys k CROSS JOIN days d),
+cand AS (SELECT g.currency_rk, g.on_date, r.data_actual_date, r.reduced_cource,
+                count(*) OVER (PARTITION BY g.currency_rk, g.on_date) AS rows_valid,
+                row_number() OVER (PARTITION BY g.currency_rk, g.on_date ORDER BY r.data_actual_date DESC) AS rn
+         FROM grid g JOIN r ON r.currency_rk = g.currency_rk AND r.data_actual_date <= g.on_date
+                           AND (r.data_actual_end_date IS NULL OR r.data_actual_end_date >= g.on_date))
+SELECT g.currency_rk, g.on_date, CAST(coalesce(c.reduced_cource, 1) AS DECIMAL(18,8)) AS rate,
+       c.reduced_cource IS NULL AS is_default, coalesce(c.rows_valid, 0) AS rows_valid,
+       c.data_actual_date AS chosen_start
+FROM grid g LEFT JOIN cand c ON c.currency_rk = g.currency_rk AND c.on_date = g.on_date AND c.rn = 1
+"""
+
+# Account versions valid on each day of the range (latest start wins).
+ACCOUNT_DAY_SPINE = f"""
+WITH a AS ({STAGED_ACCOUNTS}),
+days AS (SELECT CAST(d AS DATE) AS on_date
+         FROM generate_series(TIMESTAMP '2018-01-01', TIMESTAMP '2018-06-30', INTERVAL 1 DAY) t(d)),
+v AS (SELECT d.on_date, a.account_rk, a.data_actual_date AS version_date, a.char_type, a.currency_rk,
+             row_number() OVER (PARTITION BY d.on_date, a.account_rk ORDER BY a.data_actual_date DESC) AS rn
+      FROM days d JOIN a ON a.data_actual_date <= d.on_date
+                        AND (a.data_actual_end_date IS NULL OR a.data_actual_end_date >= d.on_date))
+SELECT on_date, account_rk, version_date, char_type, currency_rk FROM v WHERE rn = 1
+"""
+
+# Legs summed per account-day, kept where the account has a version, then
+# converted at that version's rate and rounded once.
+DAILY_TURNOVER = f"""
+WITH p AS ({STAGED_POSTINGS}), a AS ({STAGED_ACCOUNTS}), rt AS ({RATE_TABLE}),
+legs AS (SELECT oper_date AS on_date, credit_account_rk AS account_rk,
+                coalesce(credit_amount, 0) AS c, CAST(0 AS DECIMAL(18,2)) AS d FROM p
+         UNION ALL
+         SELECT oper_date, debet_account_rk, CAST(0 AS DECIMAL(18,2)), coalesce(debet_amount, 0) FROM p),
+s AS (SELECT on_date, account_rk, CAST(sum(c) AS DECIMAL(18,2)) AS c, CAST(sum(d) AS DECIMAL(18,2)) AS d
+      FROM legs GROUP BY on_date, account_rk),
+v AS (SELECT s.*, a.currency_rk,
+             row_number() OVER (PARTITION BY s.on_date, s.account_rk ORDER BY a.data_actual_date DESC) AS rn
+      FROM s JOIN a ON a.account_rk = s.account_rk AND a.data_actual_date <= s.on_date
+                   AND (a.data_actual_end_date IS NULL OR a.data_actual_end_date >= s.on_date))
+SELECT v.on_date, v.account_rk, v.c AS credit_amount,
+       CAST(CAST(v.c AS DECIMAL(28,2)) * coalesce(rt.rate, 1) AS DECIMAL(18,2)) AS credit_amount_rub,
+       v.d AS debet_amount, CAST(CAST(v.d AS DECIMAL(28,2)) * coalesce(rt.rate, 1) AS DECIMAL(18,2)) AS debet_amount_rub
+FROM v LEFT JOIN rt ON rt.currency_rk = v.currency_rk AND rt.on_date = v.on_date
+WHERE v.rn = 1
+"""
+
+# Opening balances of known accounts in the currency of the version valid on
+# the snapshot day, else of the earliest version.
+SEED_BALANCES = f"""
+WITH b AS ({STAGED_BALANCES}), a AS ({STAGED_ACCOUNTS}), rt AS ({RATE_TABLE}),
+v AS (SELECT account_rk, currency_rk,
+             row_number() OVER (PARTITION BY account_rk ORDER BY
+               CASE WHEN data_actual_date <= DATE '2017-12-31'
+                         AND (data_actual_end_date IS NULL OR data_actual_end_date >= DATE '2017-12-31')
+                    THEN 0 ELSE 1 END,
+               CASE WHEN data_actual_date <= DATE '2017-12-31'
+                         AND (data_actual_end_date IS NULL OR data_actual_end_date >= DATE '2017-12-31')
+                    THEN data_actual_date END DESC NULLS LAST,
+               data_actual_date) AS rn
+      FROM a)
+SELECT b.on_date, b.account_rk, coalesce(b.balance_out, 0) AS balance_out,
+       CAST(CAST(coalesce(b.balance_out, 0) AS DECIMAL(28,2)) * coalesce(rt.rate, 1) AS DECIMAL(18,2)) AS balance_out_rub
+FROM b JOIN v ON v.account_rk = b.account_rk AND v.rn = 1
+LEFT JOIN rt ON rt.currency_rk = v.currency_rk AND rt.on_date = b.on_date
+WHERE b.on_date = DATE '2017-12-31'
+"""
+
+# Snapshot balances in roubles at their own currency's rate on their date.
+CONVERT_CURRENCY = f"""
+WITH rt AS ({RATE_TABLE})
+SELECT b.on_date, b.account_rk, b.currency_rk, b.balance_out,
+       CAST(CAST(b.balance_out AS DECIMAL(28,2)) * coalesce(rt.rate, 1) AS DECIMAL(18,2)) AS balance_out_rub
+FROM ({STAGED_BALANCES}) b LEFT JOIN rt ON rt.currency_rk = b.currency_rk AND rt.on_date = b.on_date
+"""
+
+VALID_AT = f"""
+SELECT * FROM ({STAGED_ACCOUNTS}) a
+WHERE data_actual_date <= DATE '2018-03-31' AND (data_actual_end_date IS NULL OR data_actual_end_date >= DATE '2018-03-31')
+"""
+
+VALID_DURING = f"""
+SELECT * FROM ({STAGED_ACCOUNTS}) a
+WHERE data_actual_date <= DATE '2018-03-31' AND (data_actual_end_date IS NULL OR data_actual_end_date >= DATE '2018-03-01')
+"""
+
+LATEST_VERSION = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_rk ORDER BY data_actual_date DESC) AS rn
+               FROM ({STAGED_ACCOUNTS}) a) t WHERE rn = 1
+"""
+
+CLASSIFY_ACCOUNT = f"""
+SELECT data_actual_date, account_rk, substring(account_number, 1, 5) AS ledger_account,
+       coalesce(currency_code IN ('810', '643'), false) AS is_rub
+FROM ({STAGED_ACCOUNTS}) a
+"""
+
+LEDGER_PREFIX_JOIN = f"""
+SELECT a.account_rk, a.data_actual_date, substring(a.account_number, 1, 5) AS ledger_account,
+       c.start_date AS chart_start_date, c.chapter
+FROM ({STAGED_ACCOUNTS}) a JOIN ({STAGED_CHART}) c ON CAST(c.ledger_account AS VARCHAR) = substring(a.account_number, 1, 5)
+"""
+
+UNMAPPED_ACCOUNTS = f"""
+SELECT a.account_rk, a.data_actual_date, substring(a.account_number, 1, 5) AS ledger_account
+FROM ({STAGED_ACCOUNTS}) a
+WHERE NOT EXISTS (SELECT 1 FROM ({STAGED_CHART}) c
+                  WHERE CAST(c.ledger_account AS VARCHAR) = substring(a.account_number, 1, 5))
+"""
+
+DATE_SLICE = f"""
+SELECT * FROM ({STAGED_POSTINGS}) p WHERE oper_date BETWEEN DATE '2018-03-01' AND DATE '2018-03-31'
+"""
+
+REPORT_PERIOD = f"""
+SELECT report_on, CAST(date_trunc('month', report_on - 1) AS DATE) AS from_date,
+       CAST(report_on - 1 AS DATE) AS to_date, CAST(date_trunc('month', report_on - 1) - INTERVAL 1 DAY AS DATE) AS prev_date
+FROM (SELECT DISTINCT oper_date AS report_on FROM ({STAGED_POSTINGS}) p) t
+"""
+
+RATE_OVERLAPS = f"""
+SELECT currency_rk, on_date, rows_valid, chosen_start FROM ({RATE_TABLE}) t WHERE rows_valid >= 2
+"""
+
+POSTING_LEGS = f"""
+SELECT extract_file, line_no, 'credit' AS side, oper_date, credit_account_rk AS account_rk,
+       credit_amount, CAST(0 AS DECIMAL(18,2)) AS debet_amount FROM ({STAGED_POSTINGS}) p
+UNION ALL
+SELECT extract_file, line_no, 'debit', oper_date, debet_account_rk, CAST(0 AS DECIMAL(18,2)), debet_amount
+FROM ({STAGED_POSTINGS}) p
+"""
+
+PERIOD_TURNOVER = f"""
+SELECT CAST(date_trunc('month', on_date) AS DATE) AS from_date, account_rk,
+       sum(debet_amount_rub) AS debet_rub, sum(credit_amount_rub) AS credit_rub
+FROM ({DAILY_TURNOVER}) t
+WHERE on_date BETWEEN DATE '2018-01-01' AND DATE '2018-06-30'
+GROUP BY 1, 2
+"""
+
+TOP_ACCOUNTS_BY_TURNOVER = f"""
+SELECT from_date, CAST(rank AS INTEGER) AS rank, account_rk, debet_rub
+FROM (SELECT *, row_number() OVER (PARTITION BY from_date ORDER BY debet_rub DESC, account_rk) AS rank
+      FROM ({PERIOD_TURNOVER}) p) t
+WHERE rank <= 10
+"""
+
+CHART_CONFLICTS = f"""
+SELECT ledger_account, list_sort(list(DISTINCT chapter) FILTER (WHERE chapter IS NOT NULL)) AS chapters,
+       count(*) AS versions
+FROM ({STAGED_CHART}) c
+GROUP BY ledger_account
+HAVING count(DISTINCT chapter) >= 2
+"""
+
 SQL: dict[str, str] = {
     "full_reload": STAGED_POSTINGS,
     "upsert_accounts": STAGED_ACCOUNTS,
@@ -86,6 +286,27 @@ SQL: dict[str, str] = {
     "late_postings": LATE_POSTINGS,
     "daily_posting_volume": DAILY_POSTING_VOLUME,
     "sum_legs": SUM_LEGS,
+    "upsert_rates": STAGED_RATES,
+    "upsert_currencies": STAGED_CURRENCIES,
+    "upsert_ledger_accounts": STAGED_CHART,
+    "asof_rate_join": RATE_TABLE,
+    "account_day_spine": ACCOUNT_DAY_SPINE,
+    "daily_turnover": DAILY_TURNOVER,
+    "seed_balances": SEED_BALANCES,
+    "convert_currency": CONVERT_CURRENCY,
+    "valid_at": VALID_AT,
+    "valid_during": VALID_DURING,
+    "latest_version": LATEST_VERSION,
+    "classify_account": CLASSIFY_ACCOUNT,
+    "ledger_prefix_join": LEDGER_PREFIX_JOIN,
+    "unmapped_accounts": UNMAPPED_ACCOUNTS,
+    "date_slice": DATE_SLICE,
+    "report_period": REPORT_PERIOD,
+    "rate_overlaps": RATE_OVERLAPS,
+    "posting_legs": POSTING_LEGS,
+    "period_turnover": PERIOD_TURNOVER,
+    "top_accounts_by_turnover": TOP_ACCOUNTS_BY_TURNOVER,
+    "chart_conflicts": CHART_CONFLICTS,
 }
 
 

@@ -59,6 +59,10 @@ def test_sum_legs_preserves_totals(spark, run):
     assert (legs[0], legs[1]) == (raw[0], raw[1])
 
 
+def _hashable(row):
+    return tuple(tuple(v) if isinstance(v, list) else v for v in row)
+
+
 def _duck(data_dir, sql):
     con = duckdb.connect()
     for t in ("ft_posting_f", "ft_balance_f", "md_account_d", "md_currency_d", "md_exchange_rate_d",
@@ -74,6 +78,6 @@ def test_matches_reference_sql(spark, sf_small, name):
                for n in dir(m) if n in oracles.SQL}}
     df = jobs[name](spark, sf_small)
     cols = df.columns
-    got = Counter(tuple(r) for r in df.collect())
-    want = Counter(tuple(r) for r in _duck(sf_small, f"SELECT {', '.join(cols)} FROM ({oracles.SQL[name]})"))
+    got = Counter(_hashable(r) for r in df.collect())
+    want = Counter(_hashable(r) for r in _duck(sf_small, f"SELECT {', '.join(cols)} FROM ({oracles.SQL[name]})"))
     assert got == want
