@@ -278,6 +278,155 @@ GROUP BY ledger_account
 HAVING count(DISTINCT chapter) >= 2
 """
 
+# Current state per run: per column the latest non-null value, images ordered
+# by finished_at with NULL first; status upper-cased, RUNNING read as STARTED.
+RUN_STATE = r"""
+WITH o AS (SELECT DISTINCT run_id, dag_id, task_id, CAST(started_at AS TIMESTAMP) AS started_at,
+                  CAST(finished_at AS TIMESTAMP) AS finished_at, status, rows_loaded, note,
+                  coalesce(CAST(finished_at AS TIMESTAMP), TIMESTAMP '0001-01-01') AS ord,
+                  CAST(coalesce(upper(status) IN ('SUCCESS', 'FAILED'), false) AS INTEGER) AS rnk
+           FROM etl_runs),
+s AS (SELECT run_id, arg_min(dag_id, (ord, rnk, started_at, dag_id, task_id)) AS dag_id,
+             arg_min(task_id, (ord, rnk, started_at, dag_id, task_id)) AS task_id,
+             arg_min(started_at, (ord, rnk, started_at, dag_id, task_id)) AS started_at,
+             arg_max(finished_at, (ord, rnk, finished_at)) FILTER (WHERE finished_at IS NOT NULL) AS finished_at,
+             upper(arg_max(status, (ord, rnk, status)) FILTER (WHERE status IS NOT NULL)) AS status,
+             arg_max(rows_loaded, (ord, rnk, rows_loaded)) FILTER (WHERE rows_loaded IS NOT NULL) AS rows_loaded,
+             arg_max(note, (ord, rnk, note)) FILTER (WHERE note IS NOT NULL) AS note
+      FROM o GROUP BY run_id)
+SELECT run_id, dag_id, task_id, started_at, finished_at,
+       CASE WHEN status = 'RUNNING' THEN 'STARTED' ELSE status END AS status, rows_loaded, note
+FROM s
+"""
+
+TASK_RUN_SUMMARY = f"""
+SELECT dag_id, task_id, count(*) AS runs, count(*) FILTER (WHERE status = 'SUCCESS') AS succeeded,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed, count(*) FILTER (WHERE finished_at IS NULL) AS unfinished,
+       coalesce(sum(rows_loaded) FILTER (WHERE status = 'SUCCESS'), 0) AS rows_loaded,
+       CAST(sum(epoch_us(finished_at) - epoch_us(started_at)) AS DOUBLE)
+         / count(finished_at) / 1e6 AS mean_seconds,
+       CAST(max(epoch_us(finished_at) - epoch_us(started_at)) AS DOUBLE) / 1e6 AS max_seconds
+FROM ({RUN_STATE}) s GROUP BY dag_id, task_id
+"""
+
+STUCK_RUNS = f"""
+SELECT run_id, dag_id, task_id, started_at,
+       (epoch_us((SELECT max(CAST(started_at AS TIMESTAMP)) FROM etl_runs)) - epoch_us(started_at)) / 3.6e9 AS age_hours
+FROM ({RUN_STATE}) s
+WHERE finished_at IS NULL
+  AND epoch_us((SELECT max(CAST(started_at AS TIMESTAMP)) FROM etl_runs)) - epoch_us(started_at) >= 24 * 3.6e9
+"""
+
+# Days a held foreign currency converts at the default rate, and why.
+RATE_COVERAGE_GAPS = f"""
+WITH held AS (SELECT DISTINCT currency_rk FROM ({STAGED_ACCOUNTS}) a
+              WHERE data_actual_date <= DATE '2018-06-30'
+                AND (data_actual_end_date IS NULL OR data_actual_end_date >= DATE '2018-01-01')
+                AND NOT coalesce(currency_code IN ('810', '643'), false)),
+days AS (SELECT CAST(d AS DATE) AS on_date
+         FROM generate_series(TIMESTAMP '2018-01-01', TIMESTAMP '2018-06-30', INTERVAL 1 DAY) t(d))
+SELECT h.currency_rk, d.on_date,
+       CASE WHEN coalesce(rt.rows_valid, 0) = 0 THEN 'no_rate' ELSE 'null_rate' END AS reason
+FROM held h CROSS JOIN days d
+LEFT JOIN ({RATE_TABLE}) rt ON rt.currency_rk = h.currency_rk AND rt.on_date = d.on_date
+WHERE coalesce(rt.is_default, true)
+"""
+
+# Pairs of versions of one account covering a common day.
+ACCOUNT_VERSION_OVERLAPS = f"""
+WITH v AS (SELECT account_rk, data_actual_date AS s, data_actual_end_date AS e
+           FROM ({STAGED_ACCOUNTS}) a
+           WHERE data_actual_end_date IS NULL OR data_actual_end_date >= data_actual_date)
+SELECT a.account_rk, a.s AS first_start, b.s AS second_start,
+       CASE WHEN a.e IS NULL THEN b.e WHEN b.e IS NULL THEN a.e ELSE least(a.e, b.e) END AS overlap_to
+FROM v a JOIN v b ON a.account_rk = b.account_rk AND a.s < b.s AND (a.e IS NULL OR b.s <= a.e)
+"""
+
+# Balance of every active account-day: runs of consecutive active days carry
+# a running sum of signed movements, seeded only on the range's first day.
+BACKFILL_BALANCES = f"""
+WITH sp AS ({ACCOUNT_DAY_SPINE}), t AS ({DAILY_TURNOVER}), sd AS ({SEED_BALANCES}),
+m AS (SELECT sp.on_date, sp.account_rk, sp.char_type,
+             CASE WHEN sp.char_type = 'А' THEN coalesce(t.debet_amount, 0) - coalesce(t.credit_amount, 0)
+                  ELSE coalesce(t.credit_amount, 0) - coalesce(t.debet_amount, 0) END AS mv,
+             CASE WHEN sp.char_type = 'А' THEN coalesce(t.debet_amount_rub, 0) - coalesce(t.credit_amount_rub, 0)
+                  ELSE coalesce(t.credit_amount_rub, 0) - coalesce(t.debet_amount_rub, 0) END AS mv_rub,
+             sp.on_date - CAST(row_number() OVER (PARTITION BY sp.account_rk ORDER BY sp.on_date) AS INTEGER) AS grp
+      FROM sp LEFT JOIN t ON t.on_date = sp.on_date AND t.account_rk = sp.account_rk),
+r AS (SELECT *, min(on_date) OVER (PARTITION BY account_rk, grp) AS run_start,
+             sum(mv) OVER (PARTITION BY account_rk, grp ORDER BY on_date ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(mv_rub) OVER (PARTITION BY account_rk, grp ORDER BY on_date ROWS UNBOUNDED PRECEDING) AS cum_rub
+      FROM m)
+SELECT r.on_date, r.account_rk,
+       CAST(r.cum + CASE WHEN r.run_start = DATE '2018-01-01' THEN coalesce(sd.balance_out, 0) ELSE 0 END
+            AS DECIMAL(18,2)) AS balance_out,
+       CAST(r.cum_rub + CASE WHEN r.run_start = DATE '2018-01-01' THEN coalesce(sd.balance_out_rub, 0) ELSE 0 END
+            AS DECIMAL(18,2)) AS balance_out_rub
+FROM r LEFT JOIN sd ON sd.account_rk = r.account_rk
+"""
+
+ROWS_WRITTEN = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS on_date
+              FROM generate_series(TIMESTAMP '2018-01-01', TIMESTAMP '2018-06-30', INTERVAL 1 DAY) t(d))
+SELECT d.on_date,
+       (SELECT count(*) FROM ({DAILY_TURNOVER}) t WHERE t.on_date = d.on_date) AS turnover_rows,
+       (SELECT count(*) FROM ({ACCOUNT_DAY_SPINE}) b WHERE b.on_date = d.on_date) AS balance_rows
+FROM days d
+"""
+
+# Month-end balance rows with that day's account version.
+_MONTH_END = f"""
+SELECT b.*, a.currency_rk, a.currency_code, a.char_type, substring(a.account_number, 1, 5) AS ledger_account
+FROM ({BACKFILL_BALANCES}) b
+JOIN (SELECT * FROM (SELECT sp.on_date, sp.account_rk, a.*,
+                            row_number() OVER (PARTITION BY sp.on_date, sp.account_rk ORDER BY a.data_actual_date DESC) AS rn2
+                     FROM (SELECT DISTINCT on_date, account_rk FROM ({ACCOUNT_DAY_SPINE}) s) sp
+                     JOIN ({STAGED_ACCOUNTS}) a ON a.account_rk = sp.account_rk AND a.data_actual_date <= sp.on_date
+                          AND (a.data_actual_end_date IS NULL OR a.data_actual_end_date >= sp.on_date)) x
+      WHERE rn2 = 1) a ON a.on_date = b.on_date AND a.account_rk = b.account_rk
+WHERE b.on_date IN (DATE '2018-01-31', DATE '2018-02-28', DATE '2018-03-31', DATE '2018-04-30',
+                    DATE '2018-05-31', DATE '2018-06-30')
+"""
+
+CURRENCY_EXPOSURE = f"""
+SELECT on_date, currency_rk, sum(balance_out) AS balance, sum(balance_out_rub) AS balance_rub, count(*) AS accounts
+FROM ({_MONTH_END}) m GROUP BY on_date, currency_rk
+"""
+
+CURRENCY_SPLIT_SUMS = f"""
+SELECT on_date, ledger_account,
+       coalesce(sum(balance_out_rub) FILTER (WHERE coalesce(currency_code IN ('810', '643'), false)), 0) AS balance_rub,
+       coalesce(sum(balance_out_rub) FILTER (WHERE NOT coalesce(currency_code IN ('810', '643'), false)), 0) AS balance_val,
+       coalesce(sum(balance_out_rub), 0) AS balance_total
+FROM ({_MONTH_END}) m GROUP BY on_date, ledger_account
+"""
+
+NEGATIVE_ASSET_BALANCES = f"""
+SELECT on_date, account_rk, balance_out_rub FROM ({_MONTH_END}) m WHERE char_type = 'А' AND balance_out_rub < 0
+"""
+
+BALANCE_RECONCILIATION = f"""
+SELECT s.on_date, s.account_rk, s.balance_out AS snapshot_balance, b.balance_out AS computed_balance,
+       s.balance_out - b.balance_out AS difference
+FROM ({STAGED_BALANCES}) s
+LEFT JOIN ({BACKFILL_BALANCES}) b ON b.on_date = s.on_date AND b.account_rk = s.account_rk
+WHERE s.on_date IN (DATE '2018-01-31', DATE '2018-02-28', DATE '2018-03-31', DATE '2018-04-30', DATE '2018-05-31')
+"""
+
+LEFT_JOIN_ZERO_FILL = f"""
+WITH acc AS (SELECT DISTINCT account_rk FROM ({STAGED_ACCOUNTS}) a
+             WHERE data_actual_date <= DATE '2018-06-30'
+               AND (data_actual_end_date IS NULL OR data_actual_end_date >= DATE '2018-01-01')),
+t AS (SELECT account_rk, sum(debet_amount_rub) AS d, sum(credit_amount_rub) AS c FROM ({DAILY_TURNOVER}) x
+      WHERE on_date BETWEEN DATE '2018-01-01' AND DATE '2018-06-30' GROUP BY account_rk),
+cl AS (SELECT account_rk, balance_out_rub FROM ({BACKFILL_BALANCES}) b WHERE on_date = DATE '2018-06-30')
+SELECT acc.account_rk, CAST(coalesce(sd.balance_out_rub, 0) AS DECIMAL(28,2)) AS opening_rub,
+       CAST(coalesce(t.d, 0) AS DECIMAL(28,2)) AS turn_deb_rub, CAST(coalesce(t.c, 0) AS DECIMAL(28,2)) AS turn_cre_rub,
+       CAST(coalesce(cl.balance_out_rub, 0) AS DECIMAL(28,2)) AS closing_rub
+FROM acc LEFT JOIN ({SEED_BALANCES}) sd ON sd.account_rk = acc.account_rk
+LEFT JOIN t ON t.account_rk = acc.account_rk LEFT JOIN cl ON cl.account_rk = acc.account_rk
+"""
+
 SQL: dict[str, str] = {
     "full_reload": STAGED_POSTINGS,
     "upsert_accounts": STAGED_ACCOUNTS,
@@ -307,6 +456,18 @@ SQL: dict[str, str] = {
     "period_turnover": PERIOD_TURNOVER,
     "top_accounts_by_turnover": TOP_ACCOUNTS_BY_TURNOVER,
     "chart_conflicts": CHART_CONFLICTS,
+    "run_state": RUN_STATE,
+    "task_run_summary": TASK_RUN_SUMMARY,
+    "stuck_runs": STUCK_RUNS,
+    "rate_coverage_gaps": RATE_COVERAGE_GAPS,
+    "account_version_overlaps": ACCOUNT_VERSION_OVERLAPS,
+    "backfill_balances": BACKFILL_BALANCES,
+    "rows_written": ROWS_WRITTEN,
+    "currency_exposure": CURRENCY_EXPOSURE,
+    "currency_split_sums": CURRENCY_SPLIT_SUMS,
+    "negative_asset_balances": NEGATIVE_ASSET_BALANCES,
+    "balance_reconciliation": BALANCE_RECONCILIATION,
+    "left_join_zero_fill": LEFT_JOIN_ZERO_FILL,
 }
 
 
