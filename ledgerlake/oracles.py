@@ -427,6 +427,198 @@ FROM acc LEFT JOIN ({SEED_BALANCES}) sd ON sd.account_rk = acc.account_rk
 LEFT JOIN t ON t.account_rk = acc.account_rk LEFT JOIN cl ON cl.account_rk = acc.account_rk
 """
 
+_PERIODS = r"""
+SELECT CAST(m AS DATE) AS from_date, CAST(m + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS to_date,
+       CAST(m - INTERVAL 1 DAY AS DATE) AS prev_date
+FROM generate_series(TIMESTAMP '2018-01-01', TIMESTAMP '2018-06-01', INTERVAL 1 MONTH) t(m)
+"""
+
+# Distinct classes per month: versions overlapping the month joined to chart
+# rows by ledger prefix (chart dates ignored).
+DISTINCT_ACCOUNT_CLASSES = f"""
+SELECT DISTINCT p.from_date, p.to_date, p.prev_date, a.account_rk, substring(a.account_number, 1, 5) AS ledger_account,
+       a.char_type AS characteristic, ch.chapter, coalesce(a.currency_code IN ('810', '643'), false) AS is_rub
+FROM ({_PERIODS}) p
+JOIN ({STAGED_ACCOUNTS}) a ON a.data_actual_date <= p.to_date
+     AND (a.data_actual_end_date IS NULL OR a.data_actual_end_date >= p.from_date)
+JOIN ({STAGED_CHART}) ch ON CAST(ch.ledger_account AS VARCHAR) = substring(a.account_number, 1, 5)
+"""
+
+# Form 101 per month: opening on prev_date, turnover over the month, closing
+# on to_date, summed per class into rouble, foreign and total.
+TRIAL_BALANCE = f"""
+WITH cl AS ({DISTINCT_ACCOUNT_CLASSES}),
+bal AS (SELECT on_date, account_rk, balance_out_rub FROM ({SEED_BALANCES}) s
+        UNION ALL SELECT on_date, account_rk, balance_out_rub FROM ({BACKFILL_BALANCES}) b),
+turn AS (SELECT p.from_date, t.account_rk, sum(t.debet_amount_rub) AS d, sum(t.credit_amount_rub) AS c
+         FROM ({_PERIODS}) p JOIN ({DAILY_TURNOVER}) t ON t.on_date BETWEEN p.from_date AND p.to_date
+         GROUP BY p.from_date, t.account_rk),
+f AS (SELECT cl.*, coalesce(bi.balance_out_rub, 0) AS bi, coalesce(tu.d, 0) AS td, coalesce(tu.c, 0) AS tc,
+             coalesce(bo.balance_out_rub, 0) AS bo
+      FROM cl LEFT JOIN bal bi ON bi.account_rk = cl.account_rk AND bi.on_date = cl.prev_date
+      LEFT JOIN turn tu ON tu.account_rk = cl.account_rk AND tu.from_date = cl.from_date
+      LEFT JOIN bal bo ON bo.account_rk = cl.account_rk AND bo.on_date = cl.to_date)
+SELECT from_date, to_date, chapter, ledger_account, characteristic,
+       CAST(coalesce(sum(bi) FILTER (WHERE is_rub), 0) AS DECIMAL(23,8)) AS balance_in_rub,
+       CAST(coalesce(sum(bi) FILTER (WHERE NOT is_rub), 0) AS DECIMAL(23,8)) AS balance_in_val,
+       CAST(coalesce(sum(bi), 0) AS DECIMAL(23,8)) AS balance_in_total,
+       CAST(coalesce(sum(td) FILTER (WHERE is_rub), 0) AS DECIMAL(23,8)) AS turn_deb_rub,
+       CAST(coalesce(sum(td) FILTER (WHERE NOT is_rub), 0) AS DECIMAL(23,8)) AS turn_deb_val,
+       CAST(coalesce(sum(td), 0) AS DECIMAL(23,8)) AS turn_deb_total,
+       CAST(coalesce(sum(tc) FILTER (WHERE is_rub), 0) AS DECIMAL(23,8)) AS turn_cre_rub,
+       CAST(coalesce(sum(tc) FILTER (WHERE NOT is_rub), 0) AS DECIMAL(23,8)) AS turn_cre_val,
+       CAST(coalesce(sum(tc), 0) AS DECIMAL(23,8)) AS turn_cre_total,
+       CAST(coalesce(sum(bo) FILTER (WHERE is_rub), 0) AS DECIMAL(23,8)) AS balance_out_rub,
+       CAST(coalesce(sum(bo) FILTER (WHERE NOT is_rub), 0) AS DECIMAL(23,8)) AS balance_out_val,
+       CAST(coalesce(sum(bo), 0) AS DECIMAL(23,8)) AS balance_out_total
+FROM f GROUP BY from_date, to_date, chapter, ledger_account, characteristic
+"""
+
+REPORT_SORTED = f"""
+SELECT CAST(row_number() OVER (ORDER BY ledger_account NULLS FIRST, characteristic NULLS FIRST,
+                                         chapter NULLS FIRST) AS INTEGER) AS position, *
+FROM ({TRIAL_BALANCE}) t WHERE to_date = DATE '2018-01-31'
+"""
+
+REPORT_CONTROL_TOTALS = f"""
+SELECT to_date, count(*) AS report_rows,
+       CAST(sum(balance_in_total) AS DECIMAL(38,8)) AS balance_in_total,
+       CAST(sum(turn_deb_total) AS DECIMAL(38,8)) AS turn_deb_total,
+       CAST(sum(turn_cre_total) AS DECIMAL(38,8)) AS turn_cre_total,
+       CAST(sum(balance_out_total) AS DECIMAL(38,8)) AS balance_out_total,
+       count(*) FILTER (WHERE balance_in_total <> balance_in_rub + balance_in_val
+                           OR turn_deb_total <> turn_deb_rub + turn_deb_val
+                           OR turn_cre_total <> turn_cre_rub + turn_cre_val
+                           OR balance_out_total <> balance_out_rub + balance_out_val) AS identity_breaks
+FROM ({TRIAL_BALANCE}) t GROUP BY to_date
+"""
+
+DORMANT_ACCOUNTS = f"""
+WITH full_months AS (
+  SELECT CAST(date_trunc('month', on_date) AS DATE) AS from_date, account_rk
+  FROM ({ACCOUNT_DAY_SPINE}) s GROUP BY 1, 2
+  HAVING count(*) = day(last_day(CAST(date_trunc('month', on_date) AS DATE))))
+SELECT f.from_date, f.account_rk FROM full_months f
+WHERE NOT EXISTS (SELECT 1 FROM ({DAILY_TURNOVER}) t WHERE t.account_rk = f.account_rk
+                  AND CAST(date_trunc('month', t.on_date) AS DATE) = f.from_date)
+"""
+
+LEDGER_DAILY_BALANCE = f"""
+WITH v AS (SELECT * FROM (SELECT sp.on_date, sp.account_rk, a.account_number, a.char_type,
+                                 row_number() OVER (PARTITION BY sp.on_date, sp.account_rk ORDER BY a.data_actual_date DESC) AS rn
+                          FROM ({ACCOUNT_DAY_SPINE}) sp
+                          JOIN ({STAGED_ACCOUNTS}) a ON a.account_rk = sp.account_rk AND a.data_actual_date <= sp.on_date
+                               AND (a.data_actual_end_date IS NULL OR a.data_actual_end_date >= sp.on_date)) x WHERE rn = 1)
+SELECT b.on_date, substring(v.account_number, 1, 5) AS ledger_account, v.char_type AS characteristic,
+       CAST(sum(b.balance_out_rub) AS DECIMAL(28,2)) AS balance_rub, count(*) AS accounts
+FROM ({BACKFILL_BALANCES}) b JOIN v ON v.on_date = b.on_date AND v.account_rk = b.account_rk
+GROUP BY 1, 2, 3
+"""
+
+PREVIOUS_DAY_JOIN = f"""
+WITH t AS ({DAILY_TURNOVER})
+SELECT t.on_date, t.account_rk, p.credit_amount AS prev_credit_amount, p.debet_amount AS prev_debet_amount
+FROM t LEFT JOIN t p ON p.account_rk = t.account_rk AND p.on_date = t.on_date - 1
+"""
+
+SIGNED_MOVEMENT = f"""
+WITH t AS ({DAILY_TURNOVER}), sp AS ({ACCOUNT_DAY_SPINE})
+SELECT t.on_date, t.account_rk, sp.char_type,
+       CAST(CASE WHEN sp.char_type = 'А' THEN t.debet_amount - t.credit_amount ELSE t.credit_amount - t.debet_amount END
+            AS DECIMAL(19,2)) AS movement,
+       CAST(CASE WHEN sp.char_type = 'А' THEN t.debet_amount_rub - t.credit_amount_rub
+                 ELSE t.credit_amount_rub - t.debet_amount_rub END AS DECIMAL(19,2)) AS movement_rub
+FROM t JOIN (SELECT * FROM (SELECT t2.on_date, t2.account_rk, a.char_type,
+                                   row_number() OVER (PARTITION BY t2.on_date, t2.account_rk ORDER BY a.data_actual_date DESC) AS rn
+                            FROM ({DAILY_TURNOVER}) t2 JOIN ({STAGED_ACCOUNTS}) a ON a.account_rk = t2.account_rk
+                                 AND a.data_actual_date <= t2.on_date
+                                 AND (a.data_actual_end_date IS NULL OR a.data_actual_end_date >= t2.on_date)) x
+             WHERE rn = 1) sp ON sp.on_date = t.on_date AND sp.account_rk = t.account_rk
+"""
+
+POINT_IN_TIME_JOIN = f"""
+WITH legs AS ({POSTING_LEGS}),
+v AS (SELECT l.extract_file, l.line_no, l.side, l.oper_date, l.account_rk, a.data_actual_date AS version_date,
+             a.char_type, a.currency_rk, a.currency_code,
+             CASE WHEN l.side = 'credit' THEN l.credit_amount ELSE l.debet_amount END AS amount,
+             row_number() OVER (PARTITION BY l.extract_file, l.line_no, l.side ORDER BY a.data_actual_date DESC) AS rn
+      FROM legs l JOIN ({STAGED_ACCOUNTS}) a ON a.account_rk = l.account_rk AND a.data_actual_date <= l.oper_date
+           AND (a.data_actual_end_date IS NULL OR a.data_actual_end_date >= l.oper_date))
+SELECT extract_file, line_no, side, oper_date, account_rk, version_date, char_type, currency_rk, currency_code, amount
+FROM v WHERE rn = 1
+"""
+
+SNAPSHOT_ACCOUNT_JOIN = f"""
+SELECT b.on_date, b.account_rk, a.data_actual_date AS version_date, b.balance_out,
+       b.currency_rk AS snapshot_currency_rk, a.currency_rk, a.char_type
+FROM ({STAGED_BALANCES}) b JOIN ({STAGED_ACCOUNTS}) a ON a.account_rk = b.account_rk
+WHERE b.on_date = DATE '2017-12-31'
+"""
+
+PARSE_DATES_DROP_INVALID = r"""
+SELECT 'ft_posting_f' AS table_name, extract_file, line_no, CAST(try_strptime(oper_date, '%d-%m-%Y') AS DATE) AS business_date
+FROM ft_posting_f
+WHERE regexp_full_match(oper_date, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') AND try_strptime(oper_date, '%d-%m-%Y') IS NOT NULL
+UNION ALL
+SELECT 'ft_balance_f', extract_file, line_no, CAST(try_strptime(on_date, '%d.%m.%Y') AS DATE)
+FROM ft_balance_f
+WHERE regexp_full_match(on_date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}') AND try_strptime(on_date, '%d.%m.%Y') IS NOT NULL
+"""
+
+TRIM_TRUNCATE = r"""
+SELECT currency_rk, data_actual_date, extract_file, line_no,
+       nullif(substring(regexp_replace(currency_code, '^\s+|\s+$', '', 'g'), 1, 3), '') AS currency_code,
+       nullif(substring(regexp_replace(code_iso_char, '^\s+|\s+$', '', 'g'), 1, 3), '') AS code_iso_char
+FROM md_currency_d
+"""
+
+DROP_ALL_DUPLICATES = r"""
+SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount, extract_file, line_no
+FROM (SELECT *, count(*) OVER (PARTITION BY oper_date, credit_account_rk, debet_account_rk, credit_amount,
+                                            debet_amount, extract_file) AS n FROM ft_posting_f) t
+WHERE n = 1
+"""
+
+HEAVY_DEBIT_ACCOUNTS = f"""
+WITH p AS ({STAGED_POSTINGS})
+SELECT debet_account_rk, count(*) / (SELECT count(*) FROM p) AS share
+FROM p GROUP BY debet_account_rk HAVING count(*) / (SELECT count(*) FROM p) >= 0.01
+"""
+
+APPROX_DISTINCT_COUNTERPARTIES = f"""
+SELECT debet_account_rk, CAST(count(DISTINCT credit_account_rk) AS DOUBLE) AS counterparties
+FROM ({STAGED_POSTINGS}) p GROUP BY debet_account_rk
+"""
+
+# Balances of corrected files inserted only for keys the target lacks.
+_BAL_SPLIT = r"""
+SELECT on_date, account_rk, currency_rk, balance_out
+FROM (SELECT CAST(try_strptime(on_date, '%d.%m.%Y') AS DATE) AS on_date, account_rk, currency_rk,
+             CAST(CAST(balance_out AS VARCHAR) AS DECIMAL(18,2)) AS balance_out,
+             row_number() OVER (PARTITION BY try_strptime(on_date, '%d.%m.%Y'), account_rk
+                                ORDER BY extract_file DESC, line_no DESC) AS rn
+      FROM (SELECT *, count(*) OVER (PARTITION BY on_date, account_rk, currency_rk, balance_out, extract_file) AS n
+            FROM ft_balance_f WHERE {cond}) t
+      WHERE n = 1 AND regexp_full_match(on_date, '[0-9]{{1,2}}\.[0-9]{{1,2}}\.[0-9]{{4}}')
+        AND try_strptime(on_date, '%d.%m.%Y') IS NOT NULL) u
+WHERE rn = 1
+"""
+_TARGET = _BAL_SPLIT.format(cond="extract_file NOT LIKE '%\\_corr\\_%' ESCAPE '\\'")
+_INCOMING = _BAL_SPLIT.format(cond="extract_file LIKE '%\\_corr\\_%' ESCAPE '\\'")
+
+INSERT_IF_ABSENT = f"""
+SELECT * FROM ({_TARGET}) t
+UNION ALL
+SELECT * FROM ({_INCOMING}) i WHERE NOT EXISTS (SELECT 1 FROM ({_TARGET}) t
+                                                WHERE t.on_date = i.on_date AND t.account_rk = i.account_rk)
+"""
+
+REPLACE_SLICE = f"""
+SELECT * FROM ({_TARGET}) t WHERE t.on_date NOT IN (SELECT on_date FROM ({_INCOMING}) i)
+UNION ALL
+SELECT * FROM ({_INCOMING}) i
+"""
+
 SQL: dict[str, str] = {
     "full_reload": STAGED_POSTINGS,
     "upsert_accounts": STAGED_ACCOUNTS,
@@ -438,14 +630,15 @@ SQL: dict[str, str] = {
     "upsert_rates": STAGED_RATES,
     "upsert_currencies": STAGED_CURRENCIES,
     "upsert_ledger_accounts": STAGED_CHART,
-    "asof_rate_join": RATE_TABLE,
+    "asof_rate_join": f"SELECT currency_rk, on_date, rate, is_default FROM ({RATE_TABLE}) r",
     "account_day_spine": ACCOUNT_DAY_SPINE,
     "daily_turnover": DAILY_TURNOVER,
     "seed_balances": SEED_BALANCES,
     "convert_currency": CONVERT_CURRENCY,
     "valid_at": VALID_AT,
     "valid_during": VALID_DURING,
-    "latest_version": LATEST_VERSION,
+    "latest_version": f"""SELECT data_actual_date, data_actual_end_date, account_rk, account_number, char_type,
+                                 currency_rk, currency_code FROM ({LATEST_VERSION}) v""",
     "classify_account": CLASSIFY_ACCOUNT,
     "ledger_prefix_join": LEDGER_PREFIX_JOIN,
     "unmapped_accounts": UNMAPPED_ACCOUNTS,
@@ -468,6 +661,24 @@ SQL: dict[str, str] = {
     "negative_asset_balances": NEGATIVE_ASSET_BALANCES,
     "balance_reconciliation": BALANCE_RECONCILIATION,
     "left_join_zero_fill": LEFT_JOIN_ZERO_FILL,
+    "distinct_account_classes": f"""SELECT from_date, account_rk, ledger_account, characteristic, chapter, is_rub
+                                    FROM ({DISTINCT_ACCOUNT_CLASSES}) c""",
+    "trial_balance": TRIAL_BALANCE,
+    "report_sorted": REPORT_SORTED,
+    "report_control_totals": REPORT_CONTROL_TOTALS,
+    "dormant_accounts": DORMANT_ACCOUNTS,
+    "ledger_daily_balance": LEDGER_DAILY_BALANCE,
+    "previous_day_join": PREVIOUS_DAY_JOIN,
+    "signed_movement": SIGNED_MOVEMENT,
+    "point_in_time_join": POINT_IN_TIME_JOIN,
+    "snapshot_account_join": SNAPSHOT_ACCOUNT_JOIN,
+    "parse_dates_drop_invalid": PARSE_DATES_DROP_INVALID,
+    "trim_truncate": TRIM_TRUNCATE,
+    "drop_all_duplicates": DROP_ALL_DUPLICATES,
+    "heavy_debit_accounts": HEAVY_DEBIT_ACCOUNTS,
+    "approx_distinct_counterparties": APPROX_DISTINCT_COUNTERPARTIES,
+    "insert_if_absent": INSERT_IF_ABSENT,
+    "replace_slice": REPLACE_SLICE,
 }
 
 
