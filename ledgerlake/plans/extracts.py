@@ -60,15 +60,15 @@ def batch_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return recs, files
 
 
-def publish_batches(store: MartStore, recs: DataFrame, outcomes: DataFrame) -> None:
+def publish_batches(store: MartStore, cleaned: dict[str, DataFrame], outcomes: DataFrame) -> None:
     """Publish every loaded batch: upsert five tables (later batch, then later
     line wins a key) and replace postings with the last batch that loaded
-    any.  Failed batches publish nothing."""
+    any.  Failed batches publish nothing.  ``cleaned`` holds each table's
+    cleaned rows."""
     ok = outcomes.where(F.col("status") == "loaded").select("batch", "table_name")
     for t in STAGING_TABLES:
         spec = SPECS[t]
-        rows = (loading.table_rows(recs, t).join(ok.where(F.col("table_name") == t).drop("table_name"),
-                                                  "batch", "left_semi"))
+        rows = cleaned[t].join(ok.where(F.col("table_name") == t).drop("table_name"), "batch", "left_semi")
         if t == "ft_posting_f":
             last = rows.agg(F.max("batch")).first()[0]
             if last is not None:
@@ -82,8 +82,15 @@ def publish_batches(store: MartStore, recs: DataFrame, outcomes: DataFrame) -> N
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and load every delivered batch of six extracts, all or nothing per batch."""
     recs, files = batch_records(_lines(spark, data_dir))
-    outcomes = loading.batch_outcomes(recs, files)
     store = new_store(spark, "load_staging")
+    # Decoded records are written once: validation and publishing both read them.
+    store.overwrite("decoded_records", recs)
+    recs = store.read("decoded_records")
+    rows = {}
+    for t in STAGING_TABLES:
+        store.overwrite(f"clean_{t}", loading.table_rows(recs, t))
+        rows[t] = store.read(f"clean_{t}")
+    outcomes = loading.batch_outcomes(recs, files, rows)
     store.overwrite("load_outcomes", outcomes)
     outcomes = store.read("load_outcomes")
     log = RunLog(store)
@@ -96,7 +103,7 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
         log.finish("load_staging", "load_batch", runs, {}, status="FAILED",
                    error="batch failed validation; nothing published")
     with log.runs("load_staging", "load_batch", ok_notes) as counts:
-        publish_batches(store, recs, outcomes)
+        publish_batches(store, rows, outcomes)
         counts.update({f"batch={r[0]}": int(r[2] or 0) for r in per_batch if not r[1]})
     return outcomes
 

@@ -8,6 +8,7 @@ storage and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ledgerlake.functions.money import AMOUNT, SUM_AMOUNT, convert_to_roubles
 from ledgerlake.operators import ledger, temporal
 from ledgerlake.plans.inputs import LedgerRun
 from ledgerlake.session import run_folder
-from ledgerlake.sources.runlog import RunLog
+from ledgerlake.sources.runlog import RunLog, now
 from ledgerlake.sources.store import MartStore
 
 DAG = "fill_dm"
@@ -177,9 +178,17 @@ def roll_forward(run: LedgerRun, store: MartStore, stop_after: dt.date | None =
         prev_day = store.read("dm_account_balance_f").where(F.col("on_date") == F.lit(d - dt.timedelta(days=1)))
         rows = ledger.balance_step(prev_day, turnover.where(F.col("on_date") == F.lit(d)),
                                    spine.where(F.col("on_date") == F.lit(d)))
+        # One event per day, written after the slice: it is both the day's
+        # run row and its completion marker.  A failed day is logged FAILED.
         note = f"on_date={d.isoformat()}"
-        with log.runs(DAG, "dm_account_balance", [note]) as counts:
-            counts[note] = store.replace_slices("dm_account_balance_f", rows, "on_date", [d])
+        started = now()
+        try:
+            written = store.replace_slices("dm_account_balance_f", rows, "on_date", [d])
+        except Exception as exc:
+            runs = {note: (str(uuid.uuid4()), started)}
+            log.finish(DAG, "dm_account_balance", runs, {}, status="FAILED", error=f"{type(exc).__name__}: {exc}")
+            raise
+        log.record(DAG, "dm_account_balance", note, started, written)
         if stop_after is not None and d >= stop_after:
             if partial_next and d < cal.end:
                 # Simulates a crash part-way through the next day: some of its

@@ -22,6 +22,11 @@ EVENT_DDL = ("run_id string, dag_id string, task_id string, started_at timestamp
              "finished_at timestamp, status string, rows_loaded bigint, note string")
 
 
+def now() -> dt.datetime:
+    """Current UTC time as a naive timestamp (the session time zone is UTC)."""
+    return _now()
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -50,6 +55,10 @@ class RunLog:
                        error if error is not None else n)
                       for n, (rid, t) in runs.items()])
 
+    def record(self, dag_id: str, task_id: str, note: str, started_at: dt.datetime, rows: int) -> None:
+        """Record a finished successful run in one event (start time kept)."""
+        self._append([(str(uuid.uuid4()), dag_id, task_id, started_at, _now(), "SUCCESS", int(rows), note)])
+
     @contextmanager
     def runs(self, dag_id: str, task_id: str, notes: list[str]):
         """Log one run per note around a block.  The block fills the dict it

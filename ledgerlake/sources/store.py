@@ -71,8 +71,14 @@ class MartStore:
         obs = Observation(f"slices_{_ident(name)}")
         observed = df.observe(obs, F.collect_set(F.col(date_col)).alias("dates"),
                               F.count(F.lit(1)).alias("rows"))
-        # One task per date slice keeps files per slice few; AQE splits big slices.
-        (observed.repartition(date_col).write.option("partitionOverwriteMode", "dynamic")
+        # Rows of one slice go to ``ledgerlake.write.tasksPerSlice`` tasks
+        # (default 1: one file per slice); raise it when one date's slice is
+        # too large for a single task.
+        spread = int(self.spark.conf.get("ledgerlake.write.tasksPerSlice", "1"))
+        keys = [F.col(date_col)]
+        if spread > 1:
+            keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != date_col]), F.lit(spread)))
+        (observed.repartition(*keys).write.option("partitionOverwriteMode", "dynamic")
                  .insertInto(t, overwrite=True))
         metrics = obs.get
         self.spark.catalog.refreshTable(t)
