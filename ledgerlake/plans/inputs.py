@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake.calendar import DEFAULT_CALENDAR, LedgerCalendar
 from ledgerlake.operators import ledger, report, staging, temporal
+from ledgerlake.session import apply_plan_conf
 from ledgerlake.sources.tables import read_table
 
 
+# Largest resolved-rate table broadcast to the turnover and balance joins.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
 class LedgerRun:
     """The staged tables and marts of a data folder over one calendar.
 
@@ -23,19 +28,18 @@ class LedgerRun:
         self.spark = spark
         self.data_dir = data_dir
         self.cal = calendar
+        apply_plan_conf(spark)
 
     STAGED = ("postings", "balances", "accounts", "rates", "currencies", "chart")
 
-    def materialize(self, store, names=STAGED) -> "LedgerRun":
-        """Write the named staged tables (and the resolved rates) to ``store``
-        once and read them back, so a job with several actions does not
-        recompute staging; the written tables also cut the lineage."""
+    def materialize(self, store, names=STAGED + ("rate_table",)) -> "LedgerRun":
+        """Write the named staged tables (``rate_table`` for the resolved
+        rates) to ``store`` once and read them back, so inputs a job reads
+        several times are not recomputed; the written tables also cut the
+        lineage.  Inputs read once are better left lazy."""
         for n in names:
             store.overwrite(f"stg_{n}", getattr(self, n))
             self.__dict__[n] = store.read(f"stg_{n}")
-        if "rates" in names and "currencies" in names:
-            store.overwrite("stg_rate_table", self.rate_table)
-            self.__dict__["rate_table"] = store.read("stg_rate_table")
         return self
 
     def raw(self, name: str) -> DataFrame:
@@ -69,7 +73,13 @@ class LedgerRun:
     # derived -----------------------------------------------------------
     @cached_property
     def rate_table(self) -> DataFrame:
-        return temporal.resolve_rates(self.rates, self.currencies, self.cal.rate_start, self.cal.end)
+        """Resolved rates, broadcast to the joins that use them when their
+        size (currencies x days, counted from the two small dimensions) is
+        within ``MAX_BROADCAST_ROWS``; otherwise joins shuffle as usual."""
+        table = temporal.resolve_rates(self.rates, self.currencies, self.cal.rate_start, self.cal.end)
+        currencies = self.rates.select("currency_rk").union(self.currencies.select("currency_rk")).distinct().count()
+        days = (self.cal.end - self.cal.rate_start).days + 1
+        return F.broadcast(table) if currencies * days <= MAX_BROADCAST_ROWS else table
 
     @cached_property
     def turnover(self) -> DataFrame:

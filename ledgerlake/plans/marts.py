@@ -82,7 +82,7 @@ def write_turnover(run: LedgerRun, store: MartStore, log: RunLog, dates: list[dt
 def daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover mart for every date of the staged postings, written slice by slice."""
     store = new_store(spark, "daily_turnover")
-    run = LedgerRun(spark, data_dir).materialize(store, ("postings", "accounts", "rates", "currencies"))
+    run = LedgerRun(spark, data_dir).materialize(store, ("postings",))
     return write_turnover(run, store, RunLog(store))
 
 
@@ -109,7 +109,7 @@ def write_balances(run: LedgerRun, store: MartStore, log: RunLog) -> DataFrame:
 def backfill_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover and balance marts for the whole range in one set-based run."""
     store = new_store(spark, "backfill_balances")
-    run = LedgerRun(spark, data_dir).materialize(store, ("postings", "balances", "accounts", "rates", "currencies"))
+    run = LedgerRun(spark, data_dir).materialize(store, ("accounts", "rate_table"))
     log = RunLog(store)
     cal = run.cal
     note = f"from={cal.start.isoformat()} to={cal.end.isoformat()}"
@@ -135,8 +135,7 @@ def daily_balance(spark: SparkSession, data_dir: str, calendar: LedgerCalendar =
     interrupted run resume (see :func:`resume_balances`).
     """
     store = store or new_store(spark, "daily_balance")
-    run = LedgerRun(spark, data_dir, calendar).materialize(
-        store, ("postings", "balances", "accounts", "rates", "currencies"))
+    run = LedgerRun(spark, data_dir, calendar).materialize(store, ("accounts", "rate_table"))
     prepare_roll_forward(run, store)
     return roll_forward(run, store, stop_after=stop_after)
 
@@ -212,7 +211,7 @@ def backfill_resume(spark: SparkSession, data_dir: str, stop_after: dt.date = dt
     day half written), then restart it: it continues from the first day
     without a completion marker, reading the stored day before."""
     store = new_store(spark, "backfill_resume")
-    run = LedgerRun(spark, data_dir).materialize(store, ("postings", "balances", "accounts", "rates", "currencies"))
+    run = LedgerRun(spark, data_dir).materialize(store, ("accounts", "rate_table"))
     prepare_roll_forward(run, store)
     roll_forward(run, store, stop_after=stop_after, partial_next=True)
     return roll_forward(run, store)
@@ -297,7 +296,7 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover job called for every day of the range, one logged run per call;
     returns the runs' final states without ids and timestamps."""
     store = new_store(spark, "run_audit")
-    run = LedgerRun(spark, data_dir).materialize(store, ("postings", "accounts", "rates", "currencies"))
+    run = LedgerRun(spark, data_dir).materialize(store, ("postings",))
     log = RunLog(store)
     write_turnover(run, store, log, dates=run.cal.days())
     return log.state().select("note", "dag_id", "task_id", "status", "rows_loaded")

@@ -42,7 +42,7 @@ def report_period_columns_py(argument: dt.date) -> dict[str, dt.date]:
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form 101 for every month of the range, written period by period."""
     store = new_store(spark, "trial_balance")
-    run = LedgerRun(spark, data_dir).materialize(store)
+    run = LedgerRun(spark, data_dir).materialize(store, ("accounts", "rate_table"))
     return write_trial_balance(run, store, RunLog(store))
 
 
@@ -113,7 +113,7 @@ def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each period's trial balance as a sorted CSV file; return the files' lines."""
     store = new_store(spark, "export_report")
-    run = LedgerRun(spark, data_dir).materialize(store)
+    run = LedgerRun(spark, data_dir).materialize(store, ("accounts", "rate_table"))
     log = RunLog(store)
     tb = write_trial_balance(run, store, log)
     return exports.export_reports(tb, f"{store.root}/exchange", log)
