@@ -619,6 +619,21 @@ UNION ALL
 SELECT * FROM ({_INCOMING}) i
 """
 
+# Rouble turnover per branch (account-number digits 10-13 of the day's
+# version) and month, with the number of accounts that had turnover.
+BRANCH_TURNOVER = f"""
+WITH t AS (SELECT * FROM (SELECT t.*, a.account_number,
+                                 row_number() OVER (PARTITION BY t.on_date, t.account_rk ORDER BY a.data_actual_date DESC) AS rn
+                          FROM ({DAILY_TURNOVER}) t JOIN ({STAGED_ACCOUNTS}) a ON a.account_rk = t.account_rk
+                               AND a.data_actual_date <= t.on_date
+                               AND (a.data_actual_end_date IS NULL OR a.data_actual_end_date >= t.on_date)) x
+           WHERE rn = 1 AND on_date BETWEEN DATE '2018-01-01' AND DATE '2018-06-30')
+SELECT CAST(date_trunc('month', on_date) AS DATE) AS from_date, substring(account_number, 10, 4) AS branch,
+       CAST(sum(debet_amount_rub) AS DECIMAL(28,2)) AS debet_rub, CAST(sum(credit_amount_rub) AS DECIMAL(28,2)) AS credit_rub,
+       count(DISTINCT account_rk) AS accounts
+FROM t GROUP BY 1, 2
+"""
+
 SQL: dict[str, str] = {
     "full_reload": STAGED_POSTINGS,
     "upsert_accounts": STAGED_ACCOUNTS,
@@ -679,6 +694,8 @@ SQL: dict[str, str] = {
     "approx_distinct_counterparties": APPROX_DISTINCT_COUNTERPARTIES,
     "insert_if_absent": INSERT_IF_ABSENT,
     "replace_slice": REPLACE_SLICE,
+    "branch_turnover": BRANCH_TURNOVER,
+    "table_create_clone": TRIAL_BALANCE,
 }
 
 

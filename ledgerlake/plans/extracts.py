@@ -176,3 +176,31 @@ def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
     if not spark.catalog.tableExists(store.table_name(copy)):
         return rows.where(F.lit(False)).select(*REPORT_FIELDS)
     return store.read(copy)
+
+
+def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered trial-balance files against the computed trial balance.
+
+    Rows of every valid exchange file are matched to the computed report by
+    (to_date, chapter, ledger_account, characteristic).  One row per key in
+    either: delivered and computed closing totals, their difference, and
+    status 'match', 'differs', 'only_delivered' or 'only_computed'.  A key
+    delivered in several valid files takes the last file's row.
+    """
+    from ledgerlake.plans.inputs import LedgerRun
+    rows, validity = report_file_rows(_lines(spark, data_dir))
+    valid = validity.where(F.col("valid")).select("file_name")
+    key = ["to_date", "chapter", "ledger_account", "characteristic"]
+    delivered = (rows.join(valid, "file_name", "left_semi")
+                     .groupBy(*key).agg(F.max(F.struct("file_name", "balance_out_total")).alias("_w"))
+                     .select(*key, F.col("_w.balance_out_total").alias("delivered_total")))
+    computed = LedgerRun(spark, data_dir).trial_balance().select(
+        *key, F.col("balance_out_total").alias("computed_total"))
+    j = delivered.join(computed, key, "full")
+    status = (F.when(F.col("computed_total").isNull(), F.lit("only_delivered"))
+               .when(F.col("delivered_total").isNull(), F.lit("only_computed"))
+               .when(F.col("delivered_total") == F.col("computed_total"), F.lit("match"))
+               .otherwise(F.lit("differs")))
+    return j.select(*key, "delivered_total", "computed_total",
+                    (F.col("delivered_total") - F.col("computed_total")).alias("difference"),
+                    status.alias("status"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.accounts import ASSET, is_rub, ledger_prefix
 from ledgerlake.functions.dates import report_period_columns
 from ledgerlake.functions.money import SUM_AMOUNT
-from ledgerlake.operators import report
+from ledgerlake.operators import ledger, report
 from ledgerlake.operators.temporal import START
 from ledgerlake.plans.inputs import LedgerRun
 from ledgerlake.plans.marts import DAG, new_store
@@ -46,6 +46,48 @@ def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_trial_balance(run, store, RunLog(store))
 
 
+REPORT_DDL = ", ".join(f"{c} {t}" for c, t in [
+    ("from_date", "date"), ("to_date", "date"), ("chapter", "string"), ("ledger_account", "string"),
+    ("characteristic", "string")] + [(c, "decimal(23,8)") for c in report.REPORT_COLUMNS[5:]])
+
+
+def table_create_clone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the typed staging and mart tables if absent, clone the report
+    table's layout into its copy table, and fill both: the report table with
+    every period's trial balance, the copy from the report table.  Returns
+    the copy table."""
+    from ledgerlake.sources.tables import SPECS
+    store = new_store(spark, "table_create_clone")
+    for name, spec in SPECS.items():
+        store.create(name, spec.ddl())
+    store.create("dm_f101_round_f", REPORT_DDL, "to_date")
+    store.clone("dm_f101_round_f", "dm_f101_round_f_v2")
+    run = LedgerRun(spark, data_dir).materialize(store, ("accounts", "rate_table"))
+    write_trial_balance(run, store, RunLog(store))
+    original = store.read("dm_f101_round_f")
+    cols = [c for c in original.columns if c != "to_date"] + ["to_date"]
+    original.select(*cols).write.insertInto(store.table_name("dm_f101_round_f_v2"), overwrite=True)
+    spark.catalog.refreshTable(store.table_name("dm_f101_round_f_v2"))
+    return store.read("dm_f101_round_f_v2").select(*report.REPORT_COLUMNS)
+
+
+def branch_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rouble turnover per branch and month: the branch is the account
+    number's four digits at positions 10-13, taken from the version valid
+    on each turnover day.  One row per (from_date, branch): debet_rub,
+    credit_rub, accounts (distinct accounts with turnover)."""
+    r = LedgerRun(spark, data_dir)
+    t = ledger.daily_turnover(r.postings, r.accounts, r.rate_table, with_version=True)
+    t = t.where(F.col("on_date").between(F.lit(r.cal.start), F.lit(r.cal.end)))
+    per_account = (t.groupBy(F.trunc("on_date", "month").alias("from_date"),
+                             F.substring("account_number", 10, 4).alias("branch"), "account_rk")
+                    .agg(F.sum("debet_amount_rub").alias("d"), F.sum("credit_amount_rub").alias("c")))
+    return (per_account.groupBy("from_date", "branch")
+                       .agg(F.sum("d").cast(SUM_AMOUNT).alias("debet_rub"),
+                            F.sum("c").cast(SUM_AMOUNT).alias("credit_rub"),
+                            F.count(F.lit(1)).alias("accounts")))
+
+
 def period_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rouble turnover per account over each calendar month."""
     r = LedgerRun(spark, data_dir)

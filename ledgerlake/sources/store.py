@@ -51,6 +51,19 @@ class MartStore:
                 self.spark.sql(f"ALTER TABLE {t} RECOVER PARTITIONS")
         return t
 
+    def create(self, name: str, schema_ddl: str, partition_col: str | None = None) -> str:
+        """Create an empty typed table if it is absent (its folder under the store)."""
+        return self.ensure(name, schema_ddl, partition_col)
+
+    def clone(self, source: str, target: str) -> str:
+        """Create ``target`` with the columns, types and partitioning of
+        ``source`` if it is absent (``CREATE TABLE ... LIKE``)."""
+        t = self.table_name(target)
+        if not self.spark.catalog.tableExists(t):
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {t} LIKE {self.table_name(source)} "
+                           f"USING parquet LOCATION '{self.path(target)}'")
+        return t
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.table_name(name))
 

@@ -81,3 +81,16 @@ def test_matches_reference_sql(spark, sf_small, name):
     got = Counter(_hashable(r) for r in df.collect())
     want = Counter(_hashable(r) for r in _duck(sf_small, f"SELECT {', '.join(cols)} FROM ({oracles.SQL[name]})"))
     assert got == want
+
+
+def test_report_reconciliation_covers_both_sides(spark, sf_small, run):
+    from ledgerlake.plans import extracts
+    rec = extracts.report_reconciliation(spark, sf_small).collect()
+    statuses = {r.status for r in rec}
+    assert statuses <= {"match", "differs", "only_delivered", "only_computed"}
+    computed = run.trial_balance().count()
+    assert sum(r.status != "only_delivered" for r in rec) == computed
+    for r in rec:
+        if r.status in ("match", "differs"):
+            assert r.difference == r.delivered_total - r.computed_total
+            assert (r.difference == 0) == (r.status == "match")
