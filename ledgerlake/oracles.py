@@ -634,6 +634,29 @@ SELECT CAST(date_trunc('month', on_date) AS DATE) AS from_date, substring(accoun
 FROM t GROUP BY 1, 2
 """
 
+# Posting lines that cannot reach the turnover mart in full, with reasons.
+POSTING_QUARANTINE = f"""
+WITH a AS ({STAGED_ACCOUNTS}),
+raw AS (SELECT *, count(*) OVER (PARTITION BY oper_date, credit_account_rk, debet_account_rk, credit_amount,
+                                              debet_amount, extract_file) AS n,
+               CASE WHEN regexp_full_match(oper_date, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}')
+                    THEN CAST(try_strptime(oper_date, '%d-%m-%Y') AS DATE) END AS d
+        FROM ft_posting_f),
+r AS (SELECT extract_file, line_no, unnest(list_filter([
+        CASE WHEN n > 1 THEN 'duplicate' END,
+        CASE WHEN d IS NULL THEN 'bad_date' END,
+        CASE WHEN d IS NOT NULL AND NOT EXISTS (
+               SELECT 1 FROM a WHERE a.account_rk = raw.credit_account_rk AND a.data_actual_date <= raw.d
+                 AND (a.data_actual_end_date IS NULL OR a.data_actual_end_date >= raw.d)) THEN 'credit_no_version' END,
+        CASE WHEN d IS NOT NULL AND NOT EXISTS (
+               SELECT 1 FROM a WHERE a.account_rk = raw.debet_account_rk AND a.data_actual_date <= raw.d
+                 AND (a.data_actual_end_date IS NULL OR a.data_actual_end_date >= raw.d)) THEN 'debit_no_version' END,
+        CASE WHEN credit_amount IS NULL THEN 'null_credit' END,
+        CASE WHEN debet_amount IS NULL THEN 'null_debit' END], lambda x: x IS NOT NULL)) AS reason
+      FROM raw)
+SELECT extract_file, line_no, list_sort(list(DISTINCT reason)) AS reasons FROM r GROUP BY extract_file, line_no
+"""
+
 SQL: dict[str, str] = {
     "full_reload": STAGED_POSTINGS,
     "upsert_accounts": STAGED_ACCOUNTS,
@@ -696,6 +719,7 @@ SQL: dict[str, str] = {
     "replace_slice": REPLACE_SLICE,
     "branch_turnover": BRANCH_TURNOVER,
     "table_create_clone": TRIAL_BALANCE,
+    "posting_quarantine": POSTING_QUARANTINE,
 }
 
 
