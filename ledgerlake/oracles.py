@@ -4,6 +4,8 @@ the Spark jobs with these statements."""
 
 from __future__ import annotations
 
+from ledgerlake.sources.tables import SPECS
+
 # Usable postings: every row with a twin (equal but for line_no) removed,
 # strict D-M-YYYY dates, amounts as cents rounded half-up from their text.
 STAGED_POSTINGS = r"""
@@ -657,6 +659,29 @@ r AS (SELECT extract_file, line_no, unnest(list_filter([
 SELECT extract_file, line_no, list_sort(list(DISTINCT reason)) AS reasons FROM r GROUP BY extract_file, line_no
 """
 
+
+def _constraint_sql() -> str:
+    """NOT NULL, length and duplicate-key counts per table, rule and column,
+    stated per table from its specification."""
+    parts = []
+    for table, spec in SPECS.items():
+        for c in spec.not_null:
+            parts.append(f"SELECT '{table}' AS table_name, 'not_null' AS rule, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {table}")
+        for c, n in spec.max_len.items():
+            parts.append(f"SELECT '{table}', 'too_long', '{c}', "
+                         f"count(*) FILTER (WHERE length({c}) > {n}) FROM {table}")
+        if spec.key:
+            data = ", ".join(c for c in spec.columns)
+            key = ", ".join(spec.key)
+            parts.append(f"SELECT '{table}', 'duplicate_key', '{','.join(spec.key)}', count(*) FROM "
+                         f"(SELECT {key} FROM (SELECT DISTINCT {data} FROM {table}) d "
+                         f"GROUP BY {key} HAVING count(*) > 1) k")
+    return "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_VIOLATIONS = _constraint_sql()
+
 SQL: dict[str, str] = {
     "full_reload": STAGED_POSTINGS,
     "upsert_accounts": STAGED_ACCOUNTS,
@@ -720,6 +745,7 @@ SQL: dict[str, str] = {
     "branch_turnover": BRANCH_TURNOVER,
     "table_create_clone": TRIAL_BALANCE,
     "posting_quarantine": POSTING_QUARANTINE,
+    "constraint_violations": CONSTRAINT_VIOLATIONS,
 }
 
 
