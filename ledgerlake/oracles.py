@@ -346,7 +346,7 @@ FROM v a JOIN v b ON a.account_rk = b.account_rk AND a.s < b.s AND (a.e IS NULL
 
 # Balance of every active account-day: runs of consecutive active days carry
 # a running sum of signed movements, seeded only on the range's first day.
-BACKFILL_BALANCES = f"""
+RUNNING_BALANCE = f"""
 WITH sp AS ({ACCOUNT_DAY_SPINE}), t AS ({DAILY_TURNOVER}), sd AS ({SEED_BALANCES}),
 m AS (SELECT sp.on_date, sp.account_rk, sp.char_type,
              CASE WHEN sp.char_type = 'А' THEN coalesce(t.debet_amount, 0) - coalesce(t.credit_amount, 0)
@@ -359,7 +359,7 @@ r AS (SELECT *, min(on_date) OVER (PARTITION BY account_rk, grp) AS run_start,
              sum(mv) OVER (PARTITION BY account_rk, grp ORDER BY on_date ROWS UNBOUNDED PRECEDING) AS cum,
              sum(mv_rub) OVER (PARTITION BY account_rk, grp ORDER BY on_date ROWS UNBOUNDED PRECEDING) AS cum_rub
       FROM m)
-SELECT r.on_date, r.account_rk,
+SELECT r.on_date, r.account_rk, r.run_start,
        CAST(r.cum + CASE WHEN r.run_start = DATE '2018-01-01' THEN coalesce(sd.balance_out, 0) ELSE 0 END
             AS DECIMAL(18,2)) AS balance_out,
        CAST(r.cum_rub + CASE WHEN r.run_start = DATE '2018-01-01' THEN coalesce(sd.balance_out_rub, 0) ELSE 0 END
@@ -367,6 +367,10 @@ SELECT r.on_date, r.account_rk,
 FROM r LEFT JOIN sd ON sd.account_rk = r.account_rk
 """
 
+BACKFILL_BALANCES = f"""
+SELECT on_date, account_rk, balance_out, balance_out_rub FROM ({RUNNING_BALANCE}) r
+"""
+
 ROWS_WRITTEN = f"""
 WITH days AS (SELECT CAST(d AS DATE) AS on_date
               FROM generate_series(TIMESTAMP '2018-01-01', TIMESTAMP '2018-06-30', INTERVAL 1 DAY) t(d))
@@ -682,6 +686,34 @@ def _constraint_sql() -> str:
 
 CONSTRAINT_VIOLATIONS = _constraint_sql()
 
+# Files with postings dated before their delivery day (from the file name).
+LATE_POSTING_RESTATEMENT = f"""
+SELECT extract_file, delivered_on, count(*) FILTER (WHERE oper_date < delivered_on) AS late_postings,
+       min(oper_date) AS restated_from, count(DISTINCT oper_date) AS turnover_dates
+FROM (SELECT *, CAST(strptime(regexp_extract(extract_file, '([0-9]{{8}})', 1), '%Y%m%d') AS DATE) AS delivered_on
+      FROM ({STAGED_POSTINGS}) s) p
+GROUP BY extract_file, delivered_on
+HAVING count(*) FILTER (WHERE oper_date < delivered_on) > 0
+"""
+
+# One successful turnover run per day of the range with the rows written.
+RUN_AUDIT = f"""
+SELECT 'on_date=' || strftime(d.on_date, '%Y-%m-%d') AS note, 'fill_dm' AS dag_id, 'dm_account_turnover' AS task_id,
+       'SUCCESS' AS status, (SELECT count(*) FROM ({DAILY_TURNOVER}) t WHERE t.on_date = d.on_date) AS rows_loaded
+FROM (SELECT CAST(x AS DATE) AS on_date
+      FROM generate_series(TIMESTAMP '2018-01-01', TIMESTAMP '2018-06-30', INTERVAL 1 DAY) g(x)) d
+"""
+
+# Rows of each month's marts, report and export file (header included).
+MONTH_END_CLOSE = f"""
+SELECT p.to_date,
+       (SELECT count(*) FROM ({DAILY_TURNOVER}) t WHERE t.on_date BETWEEN p.from_date AND p.to_date) AS turnover_rows,
+       (SELECT count(*) FROM ({ACCOUNT_DAY_SPINE}) b WHERE b.on_date BETWEEN p.from_date AND p.to_date) AS balance_rows,
+       (SELECT count(*) FROM ({TRIAL_BALANCE}) r WHERE r.to_date = p.to_date) AS report_rows,
+       (SELECT count(*) + 1 FROM ({TRIAL_BALANCE}) r WHERE r.to_date = p.to_date) AS export_lines
+FROM ({_PERIODS}) p
+"""
+
 SQL: dict[str, str] = {
     "full_reload": STAGED_POSTINGS,
     "upsert_accounts": STAGED_ACCOUNTS,
@@ -746,6 +778,14 @@ SQL: dict[str, str] = {
     "table_create_clone": TRIAL_BALANCE,
     "posting_quarantine": POSTING_QUARANTINE,
     "constraint_violations": CONSTRAINT_VIOLATIONS,
+    "running_balance": f"SELECT on_date, account_rk, run_start, balance_out FROM ({RUNNING_BALANCE}) r",
+    "daily_balance": BACKFILL_BALANCES,
+    "backfill_resume": BACKFILL_BALANCES,
+    "posting_stream_turnover": DAILY_TURNOVER,
+    "run_log_stream_state": RUN_STATE,
+    "late_posting_restatement": LATE_POSTING_RESTATEMENT,
+    "run_audit": RUN_AUDIT,
+    "month_end_close": MONTH_END_CLOSE,
 }
 
 
