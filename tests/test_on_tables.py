@@ -186,3 +186,26 @@ def test_import_report_matches_python_validation(spark, data_root, folder):
             last = parsed
     got = Counter(tuple(r) for r in extracts.import_report(spark, data).collect())
     assert got == Counter(last or [])
+
+
+def test_approximate_statistics_within_bounds(spark, sf_small, run):
+    """Quantiles within 1 % of the exact rank; active-account counts within 5 %."""
+    import math
+    from ledgerlake.plans import quality
+    amounts, active = defaultdict(list), defaultdict(set)
+    for r in run.postings.collect():
+        if r.debet_amount is not None:
+            amounts[r.oper_date.replace(day=1)].append(r.debet_amount)
+        active[r.oper_date].update((r.credit_account_rk, r.debet_account_rk))
+    for r in quality.approx_amount_quantiles(spark, sf_small).collect():
+        xs = sorted(amounts[r.from_date])
+        n = len(xs)
+        assert r.p50 <= r.p90 <= r.p99
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            lo, hi = xs.index(v) + 1, n - xs[::-1].index(v)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
+    got = {r.oper_date: r.active_accounts for r in quality.approx_daily_active_accounts(spark, sf_small).collect()}
+    assert set(got) == set(active)
+    for d, accounts in active.items():
+        assert abs(got[d] - len(accounts)) <= 0.05 * len(accounts)
