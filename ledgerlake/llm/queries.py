@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import language, mixing, packing, quality, repeats, url_filter
+from ledgerlake.llm import language, mixing, near_duplicates, packing, quality, repeats, url_filter
 from ledgerlake.llm.words import split_words
 from ledgerlake.sources.tables import read_table
 
@@ -67,3 +67,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), number_of_words())
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
