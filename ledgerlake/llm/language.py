@@ -42,7 +42,7 @@ def _is_letter(codes: np.ndarray) -> np.ndarray:
     return _letters[codes]
 
 
-def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_triples(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For the text's words (runs of letters): the triple at each letter, where
     each word's letters begin among them, each word's first place in the text,
     and its script."""
@@ -69,7 +69,7 @@ class LanguageModel:
         scripts = np.zeros((len(_NAMES), len(names)))
         for text, language in zip(texts, languages):
             k = names.index(language)
-            triples, _, _, script = _words(text)
+            triples, _, _, script = word_triples(text)
             counts[k] += np.bincount(triples, minlength=_TRIPLES)
             scripts[:, k] += np.bincount(script, minlength=len(_NAMES))
         # Triples are smoothed towards their share in all languages together.
@@ -81,7 +81,7 @@ class LanguageModel:
 
     def word_scores(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Words x languages, with each word's number of letters and place."""
-        triples, first, place, script = _words(text)
+        triples, first, place, script = word_triples(text)
         if not len(first):
             return np.zeros((0, len(self.languages)), np.float32), first, place
         scores = np.add.reduceat(self.triple_scores[triples], first, axis=0)

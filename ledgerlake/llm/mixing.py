@@ -93,9 +93,10 @@ def mix_sources(documents: DataFrame, size: Column, weights: Sequence[float] = (
 
     Targets are those of ``source_targets``.  A document is taken whole, at
     most ``limit`` rounded up times.  Every row counts, also one that repeats
-    a ``doc_id``.  Reruns over the same rows agree.
+    a ``doc_id``.  Rows without a ``doc_id`` are left out.  Reruns over the same rows
+    agree.
     """
-    sizes = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source", size.cast("long").alias("size"))
+    sizes = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "source", size.cast("long").alias("size"))
     ensure_checkpoint_dir(documents.sparkSession)
     sizes = sizes.checkpoint()
     targets = source_targets(sizes, weights, share, limit).checkpoint()

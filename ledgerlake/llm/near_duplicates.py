@@ -184,10 +184,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Two documents are linked if 80 % or more of the shingles that either has
     are in both; ``component_id`` is the least ``doc_id`` that links lead to.
-    Null texts and texts without words have no shingles and no links.
+    Null texts and texts without words have no shingles and no links; rows without a
+    ``doc_id`` are left out.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = texts.mapInPandas(_sketches, "doc_id long, n_shingles long, one long, two long, least array<long>").checkpoint()
     same = ["n_shingles", "one", "two"]
     classes = (sketches.where("n_shingles > 0").groupBy(*same)

@@ -126,13 +126,13 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_length: i
 
     ``ids`` holds little-endian unsigned 32-bit ids.  Each document ends with
     ``end_id``; a null or empty text has that id alone.  Repeated rows are
-    packed once each.  ``sequence_length`` must be a power of two.
+    packed once each; rows without a ``doc_id`` are left out.  ``sequence_length`` must be a power of two.
     """
     if sequence_length < 1 or sequence_length & (sequence_length - 1):
         raise ValueError("sequence_length must be a power of two")
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = documents.sparkSession.sparkContext.broadcast(f.read())
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     pieces = texts.mapInPandas(_packer(shared, end_id, sequence_length),
                                "doc_id long, start long, length long, doc_tokens long, ids binary")
     return pieces.select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import language, mixing, near_duplicates, packing, quality, repeats, url_filter
+from ledgerlake.llm import language, mixing, near_duplicates, packing, quality, repeats, toxicity, url_filter
 from ledgerlake.llm.words import split_words
 from ledgerlake.sources.tables import read_table
 
@@ -72,3 +72,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of them is held out from learning."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", _id_remainder(4) == 2)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(documents.where("not held_out").select("doc_id", "text").join(labels, "doc_id"))
+    scored = documents.select("doc_id", "held_out", toxicity.toxicity_score(documents, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -55,9 +55,10 @@ def find_repeats(documents: DataFrame, min_words: int = 25) -> DataFrame:
     earlier, ``min_words`` or more in all; characters ``start`` to ``end``
     (excluded) refer to the original text.  ``first_doc_id`` is the least
     document that its units were first seen in.  Null and empty texts have no
-    units.  Rows that repeat a ``doc_id`` count as one document.
+    units, rows without a ``doc_id`` are left out, and rows that repeat one count
+    as one document.
     """
-    texts = documents.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     units = texts.mapInPandas(_units, "doc_id long, unit int, start int, end int, n_words int, digest long")
     first = (units.groupBy("digest", "n_words")
              .agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("n"))
