@@ -28,12 +28,11 @@ _RUNS = ("  ", " \n", "\n ", "\n\n")
 _REMEMBERED = 300_000
 
 
-def _bytes_of_token(token: str) -> bytes:
-    """A token as its file writes it, with printable characters for all bytes."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+def _byte_of_character() -> dict[str, int]:
+    """How a tokenizer file writes bytes: printable ones as themselves, the others from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in shown]
-    table = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-    return bytes(table[c] for c in token)
+    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
 class _Codes(dict):
@@ -66,7 +65,8 @@ class TextEncoder:
         import tiktoken
         described = json.loads(tokenizer_json)
         special = {t["content"] for t in described["added_tokens"]}
-        ranks = {_bytes_of_token(t): k for t, k in described["model"]["vocab"].items() if t not in special}
+        byte = _byte_of_character()
+        ranks = {bytes(byte[c] for c in t): k for t, k in described["model"]["vocab"].items() if t not in special}
         self._encoding = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._first, self._inner = _Codes(self._whole, ""), _Codes(self._whole, " ")
 
