@@ -14,8 +14,8 @@ def _c(col: Column | str) -> Column:
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (also non-breaking)."""
+    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
 
 
 def clean_code(col: Column | str, limit: int) -> Column:

@@ -33,7 +33,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and snake-case header names of every extract file."""
-    dec = ex.decoded_lines(_lines(spark, data_dir).where(F.col("line_no") == 1), EXTRACTS)
+    dec = ex.decoded_lines(_lines(spark, data_dir), EXTRACTS).where(F.col("line_no") == 1)
     return ex.headers(dec)
 
 

@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.calendar import DEFAULT_CALENDAR, LedgerCalendar
 from ledgerlake.operators import ledger, report, staging, temporal
-from ledgerlake.session import apply_plan_conf
 from ledgerlake.sources.tables import read_table
 
 
-# Largest resolved-rate table broadcast to the turnover and balance joins.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
 class LedgerRun:
     """The staged tables and marts of a data folder over one calendar.
 
@@ -28,7 +23,6 @@ class LedgerRun:
         self.spark = spark
         self.data_dir = data_dir
         self.cal = calendar
-        apply_plan_conf(spark)
 
     STAGED = ("postings", "balances", "accounts", "rates", "currencies", "chart")
 
@@ -73,13 +67,8 @@ class LedgerRun:
     # derived -----------------------------------------------------------
     @cached_property
     def rate_table(self) -> DataFrame:
-        """Resolved rates, broadcast to the joins that use them when their
-        size (currencies x days, counted from the two small dimensions) is
-        within ``MAX_BROADCAST_ROWS``; otherwise joins shuffle as usual."""
-        table = temporal.resolve_rates(self.rates, self.currencies, self.cal.rate_start, self.cal.end)
-        currencies = self.rates.select("currency_rk").union(self.currencies.select("currency_rk")).distinct().count()
-        days = (self.cal.end - self.cal.rate_start).days + 1
-        return F.broadcast(table) if currencies * days <= MAX_BROADCAST_ROWS else table
+        """One resolved rate per currency and day."""
+        return temporal.resolve_rates(self.rates, self.currencies, self.cal.rate_start, self.cal.end)
 
     @cached_property
     def turnover(self) -> DataFrame:

@@ -150,7 +150,7 @@ def prepare_roll_forward(run: LedgerRun, store: MartStore) -> None:
 
 
 def spark_table_exists(store: MartStore, name: str) -> bool:
-    return store.spark.catalog.tableExists(store.table_name(name))
+    return store.stored(name)
 
 
 def completed_days(store: MartStore) -> set[dt.date]:

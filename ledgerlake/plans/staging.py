@@ -24,6 +24,8 @@ def reload_postings(store: MartStore, staged: DataFrame, log: RunLog | None = No
     """Replace the staged postings table; keep the old one when nothing survives."""
     log = log or RunLog(store)
     with log.runs("load_staging", "ft_posting_f", ["table=ft_posting_f"]) as counts:
+        if not store.stored("ft_posting_f"):
+            store.overwrite("ft_posting_f", staged.limit(0))
         tmp = "ft_posting_f__incoming"
         store.overwrite(tmp, staged)
         incoming = store.read(tmp)
@@ -48,7 +50,7 @@ def upsert(store: MartStore, name: str, staged: DataFrame, key: list[str]) -> No
     under a second name and then swapped in, because the target is read
     while it is written.
     """
-    if store.spark.catalog.tableExists(store.table_name(name)):
+    if store.stored(name):
         old = store.read(name).join(staged.select(*key), key, "left_anti")
         merged = staged.unionByName(old)
     else:
@@ -96,10 +98,11 @@ def upsert_ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     limits = SPECS["md_ledger_account_s"].max_len
     try:
         with log.runs("load_staging", "md_ledger_account_s", ["table=md_ledger_account_s"]) as counts:
-            bad = staging.overlong_rows(staged, limits).select("ledger_account", "start_date").collect()
+            store.overwrite("md_ledger_account_s__overlong", staging.overlong_rows(staged, limits))
+            bad = store.read("md_ledger_account_s__overlong").count()
             if bad:
-                keys = ", ".join(f"({r[0]}, {r[1]})" for r in bad[:20])
-                raise ConstraintError(f"{len(bad)} chart rows exceed a text length limit: {keys}")
+                raise ConstraintError(f"{bad} chart rows exceed a text length limit; they are listed in "
+                                      f"{store.path('md_ledger_account_s__overlong')}")
             upsert(store, "md_ledger_account_s", staged, ["ledger_account", "start_date"])
             counts["table=md_ledger_account_s"] = store.read("md_ledger_account_s").count()
     except ConstraintError:

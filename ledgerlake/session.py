@@ -20,26 +20,11 @@ DEFAULT_CONF = {
 }
 
 
-# Settings the ledger plans apply to the session they run on.  Joins may
-# co-partition on a subset of their keys, so the account-day spine, hash
-# partitioned by account once, feeds the turnover join and the per-account
-# windows without being shuffled again.  Every such join in the library has
-# the account key as that subset (high cardinality, at most one row per day
-# and account); low-cardinality sides (rates, periods) are broadcast.
-PLAN_CONF = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
-
-
-def apply_plan_conf(spark: SparkSession) -> None:
-    for key, value in PLAN_CONF.items():
-        spark.conf.set(key, value)
-
-
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "ledgerlake", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf.update(PLAN_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():

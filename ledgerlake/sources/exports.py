@@ -48,6 +48,11 @@ def write_lines(spark: SparkSession, lines: DataFrame, folder: str) -> list[str]
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(staging)
     fs = base.getFileSystem(conf)
+    # A file of an earlier export gives way to the new one.
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(base.toUri(), conf)
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(kind, 1)
+    replace[0] = kind.OVERWRITE
     out = []
     for st in fs.listStatus(base):
         name = st.getPath().getName()
@@ -58,8 +63,7 @@ def write_lines(spark: SparkSession, lines: DataFrame, folder: str) -> list[str]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file for {target_name}, found {len(parts)}")
         target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{target_name}")
-        if fs.exists(target) or not fs.rename(parts[0], target):
-            raise RuntimeError(f"could not place {target_name} in {folder}")
+        files.rename(parts[0], target, replace)
         out.append(str(target))
     return sorted(out)
 

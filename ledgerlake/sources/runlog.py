@@ -78,8 +78,3 @@ class RunLog:
 
     def state(self) -> DataFrame:
         return run_state(self.events())
-
-
-def counts_by(df: DataFrame, col: str, note_fmt: str) -> dict[str, int]:
-    """Row counts per value of ``col``, keyed by formatted note (small: one per slice)."""
-    return {note_fmt.format(r[0]): int(r[1]) for r in df.groupBy(col).count().collect()}

@@ -9,10 +9,10 @@ Parquet has no MERGE or DELETE; Spark's overwrite does the replacing.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +64,22 @@ class MartStore:
                            f"USING parquet LOCATION '{self.path(target)}'")
         return t
 
+    def stored(self, name: str) -> bool:
+        """Whether the store holds the table, also one that another session wrote."""
+        t = self.table_name(name)
+        if self.spark.catalog.tableExists(t):
+            return True
+        if not self.exists(name):
+            return False
+        # Columns and partitions are read from the folder.
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {t} USING parquet "
+                       f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION '{self.path(name)}'")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(t)):
+            self.spark.sql(f"ALTER TABLE {t} RECOVER PARTITIONS")
+        return True
+
     def read(self, name: str) -> DataFrame:
+        self.stored(name)
         return self.spark.table(self.table_name(name))
 
     @staticmethod
@@ -84,38 +99,24 @@ class MartStore:
         obs = Observation(f"slices_{_ident(name)}")
         observed = df.observe(obs, F.collect_set(F.col(date_col)).alias("dates"),
                               F.count(F.lit(1)).alias("rows"))
-        # Rows of one slice go to ``ledgerlake.write.tasksPerSlice`` tasks
-        # (default 1: one file per slice); raise it when one date's slice is
-        # too large for a single task.
-        spread = int(self.spark.conf.get("ledgerlake.write.tasksPerSlice", "1"))
-        keys = [F.col(date_col)]
-        if spread > 1:
-            keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != date_col]), F.lit(spread)))
-        (observed.repartition(*keys).write.option("partitionOverwriteMode", "dynamic")
+        # A slice goes to one task, or to several if it is large.
+        (observed.hint("rebalance", date_col).write.option("partitionOverwriteMode", "dynamic")
                  .insertInto(t, overwrite=True))
-        metrics = obs.get
+        try:
+            metrics = obs.get
+        except Py4JJavaError:  # Spark skips the observation of a plan it knows to be empty
+            metrics = {"dates": [r[0] for r in df.select(date_col).distinct().collect()], "rows": df.count()}
         self.spark.catalog.refreshTable(t)
         written = set(metrics.get("dates") or [])
         if dates:
             empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                               for f in df.schema.fields if f.name != date_col)
             for d in sorted(set(dates) - written):
-                self.spark.sql(f"INSERT OVERWRITE TABLE {t} PARTITION ({date_col} = '{d.isoformat()}') "
+                self.spark.sql(f"INSERT OVERWRITE TABLE {t} PARTITION ({date_col} = '{d}') "
                                f"SELECT {empty} WHERE false")
             self.spark.catalog.refreshTable(t)
         return int(metrics.get("rows") or 0)
 
-    def partition_dates(self, name: str, date_col: str) -> set[dt.date]:
-        """Dates of the stored slices, from the catalog (no data is read)."""
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.table_name(name)}").collect()
-        out = set()
-        for (spec,) in rows:
-            for part in spec.split("/"):
-                k, v = part.split("=", 1)
-                if k == date_col and v not in ("", "__HIVE_DEFAULT_PARTITION__"):
-                    out.add(dt.date.fromisoformat(v))
-        return out
-
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole unpartitioned table."""
         t = self.ensure(name, self._ddl(df), None)
