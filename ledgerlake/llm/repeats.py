@@ -1,77 +1,161 @@
 """Removes passages that a corpus has seen before.
 
-Texts are cut into short units: at line ends, and before each capitalised
-word, so that a passage pasted into the middle of a line still falls into
-units of its own.  Digests of the normalised units are grouped over the whole
-corpus; the earliest unit of each group stays.  Later ones go where they stand
-in a row and make up a passage.
+A word is repeated if it stands in a run of ``min_words`` words that occurred
+earlier in the same order, wherever a line or sentence begins.  Hashing every
+run of a corpus would move more than its text, so runs are sifted first: of
+each, the least hash among the shorter runs inside it is counted over the
+corpus.  Equal runs have the same least hash, so a run whose least hash is
+unique can't be repeated.  The others are compared as a whole.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import WORD_RE
-
-# A line feed, or the place before a capital letter with a small one after it.
-_CUT = re.compile(r"\n|(?<=\s)(?=[^\W\d_a-zß-öø-ÿ][^\W\d_A-ZÀ-ÖØ-Þ])")
-
-
-def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        columns = [[], [], [], [], [], []]
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            at, k = 0, 0
-            for cut in [*[m.end() for m in _CUT.finditer(text)], len(text)]:
-                words = WORD_RE.findall(text[at:cut].lower())
-                if words:
-                    for column, value in zip(columns, (doc_id, k, at, cut, len(words), xxhash.xxh3_64_intdigest(" ".join(words)))):
-                        column.append(value)
-                    k += 1
-                at = cut
-            if len(columns[0]) > 200_000:
-                yield _frame(columns)
-                columns = [[], [], [], [], [], []]
-        yield _frame(columns)
-
-
-def _frame(columns: list[list]) -> pd.DataFrame:
-    names = ("doc_id", "unit", "start", "end", "n_words")
-    frame = {n: np.array(c, np.int64) for n, c in zip(names, columns)}
-    return pd.DataFrame(frame | {"digest": np.array(columns[5], np.uint64).view(np.int64)})
+from ledgerlake.llm.near_duplicates import _mixed, _powers
+
+# Bytes of text for each bit of the sieve, and its most bits.  A fuller sieve
+# lets more runs through to the comparison; it never holds back a repeated one.
+_BYTES_A_BIT, _MOST_BITS = 128, 1 << 30
+_ROWS = 500_000
+
+
+_BASE = 0x9E3779B97F4A7C15
+_up = _down = np.ones(0, np.uint64)
+
+
+def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rising powers of the base, and those of its inverse."""
+    global _up, _down
+    if len(_up) < n:
+        _up, _down = _powers(_BASE, 2 * n), _powers(pow(_BASE, -1, 1 << 64), 2 * n)
+    return _up[:n], _down
+
+
+def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word in lower case, and where the words start."""
+    lower = text.replace("\u0130", "i").lower()  # the only letter that lower() makes longer
+    codes = np.frombuffer(f" {lower} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = (codes != 32) & (codes - np.uint32(9) > 4)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    start, length = edges[::2], edges[1::2] - edges[::2]
+    if not len(start):
+        return np.zeros(0, np.uint64), start
+    up, down = _tables(len(codes))
+    letters = codes * up
+    letters *= inside
+    # Each sum is taken back to the text's start, so that a word's place doesn't matter.
+    return _mixed(np.add.reduceat(letters, start + 1) * down[start] + length.astype(np.uint64)), start
+
+
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` words."""
+    n = len(words) - width + 1
+    return _mixed(sum(words[j:j + n] * weight for j, weight in enumerate(_powers(0xD6E8FEB86659FD93, width))))
+
+
+def _least(words: np.ndarray, min_words: int) -> np.ndarray:
+    """For each run of ``min_words`` words, the least hash of the shorter runs inside it."""
+    short = max(1, min_words * 2 // 5)
+    least, done, width = _runs(words, short), 1, min_words - short + 1
+    while done < width:
+        step = min(done, width - done)
+        least, done = np.minimum(least[:-step], least[step:]), done + step
+    return least
+
+
+def _least_hashes(min_words: int) -> Callable:
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
+            for text in batch["text"]:
+                words = _words(text)[0]
+                if len(words) < min_words:
+                    continue
+                least = _least(words, min_words)
+                # Neighbours mostly share one hash.  It counts once for them all, but twice
+                # where it lasts so long that it must stand in two places.
+                at = np.flatnonzero(np.diff(least, prepend=~least[:1]))
+                found.append(least[at].repeat(1 + (np.diff(at, append=len(least)) > min_words)))
+            yield pd.DataFrame({"least": np.concatenate(found).view(np.int64)})
+    return hashes
+
+
+def _sieve(texts: DataFrame, min_words: int) -> np.ndarray:
+    """A bitmap of the least hashes that occur more than once."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(_MOST_BITS, 1 << max(15, (size // _BYTES_A_BIT).bit_length()))
+    slot = F.col("least").bitwiseAND(F.lit(bits - 1)) + 1
+    parts = (texts.select("text").mapInPandas(_least_hashes(min_words), "least long")
+             .groupBy("least").count().where("count > 1")
+             .select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit"))
+             .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    sieve = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for row in parts.collect():
+        sieve[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return sieve.ravel()
+
+
+def _likely_runs(shared, min_words: int) -> Callable:
+    names = ("doc_id", "place", "start", "end", "digest", "again")
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sieve = shared.value
+        for batch in batches:
+            found, size = [], 0
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                words, start = _words(text)
+                if len(words) < min_words:
+                    continue
+                slot = _least(words, min_words) & np.uint64(8 * len(sieve) - 1)
+                place = np.flatnonzero(sieve[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+                if not len(place):
+                    continue
+                digest = _runs(words, min_words)[place]
+                _, first, which = np.unique(digest, return_index=True, return_inverse=True)
+                # With the white space behind each word, and all before the first.
+                edge = np.append(start, len(text))
+                edge[0] = 0
+                found.append((np.full(len(place), doc_id), place, edge[place], edge[place + min_words],
+                              digest.view(np.int64), place - place[first[which]] >= min_words))
+                size += len(place)
+                if size > _ROWS:
+                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
+                    found, size = [], 0
+            if found:
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
+    return runs
 
 
 def find_repeats(documents: DataFrame, min_words: int = 25) -> DataFrame:
     """``doc_id, start, end, n_words, first_doc_id``: the spans to remove.
 
-    Documents rank by ``doc_id``.  A span is a run of units that all occurred
-    earlier, ``min_words`` or more in all; characters ``start`` to ``end``
-    (excluded) refer to the original text.  ``first_doc_id`` is the least
-    document that its units were first seen in.  Null and empty texts have no
-    units, rows without a ``doc_id`` are left out, and rows that repeat one count
-    as one document.
+    Documents rank by ``doc_id``.  A span is a longest stretch of words that
+    each stand in a run of ``min_words`` words that an earlier document holds,
+    or the same document before the run begins.  Words are compared in lower
+    case, white space isn't.  Characters ``start`` to ``end`` (excluded) refer
+    to the original text and take in the white space after the last word.
+    ``first_doc_id`` is the least document that holds one of the runs.  Null
+    and short texts have no runs, rows without a ``doc_id`` are left out, and
+    rows that repeat one count as one document.
     """
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    units = texts.mapInPandas(_units, "doc_id long, unit int, start int, end int, n_words int, digest long")
-    first = (units.groupBy("digest", "n_words")
-             .agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", "n_words", "first"))
-    later = (units.join(first, ["digest", "n_words"])
-             .where("doc_id > first.doc_id or (doc_id = first.doc_id and unit > first.unit)")
-             .select("doc_id", "unit", "start", "end", "n_words", F.col("first.doc_id").alias("first_doc_id"))
-             .distinct())
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
-    return (later.withColumn("run", run).groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
+    shared = documents.sparkSession.sparkContext.broadcast(_sieve(texts, min_words))
+    runs = texts.mapInPandas(_likely_runs(shared, min_words), "doc_id long, place int, start int, end int, digest long, again boolean")
+    first = runs.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"))
+    later = runs.join(first, "digest").where("first_doc_id < doc_id or again")
+    order = Window.partitionBy("doc_id").orderBy("place")
+    apart = F.coalesce(F.col("place") - F.lag("place").over(order) > min_words, F.lit(False))
+    return (later.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
+            .groupBy("doc_id", "span")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 (F.max("place") - F.min("place") + min_words).cast("long").alias("n_words"),
                  F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("n_words") >= min_words)
             .select("doc_id", "start", "end", "n_words", "first_doc_id"))
 
 

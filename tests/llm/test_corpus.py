@@ -88,6 +88,17 @@ def test_repeats_are_cut_from_later_documents_only(spark):
     assert left == {**dict(enumerate(texts)), 1: texts[1][:span["start"]] + texts[1][span["end"]:]}
 
 
+def test_repeats_inside_a_sentence_are_whole(spark):
+    # Lower-case words without a line feed, so that nothing marks where a passage begins.
+    passage = _prose(31, 25)
+    texts = [f"{_prose(32, 40)} {passage} {_prose(33, 40)}", f"{_prose(34, 33)} {passage.upper()} {_prose(35, 7)}",
+             f"{passage} {_prose(36, 40)} {passage}", _prose(37, 9) + " " + " ".join(passage.split()[1:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = sorted(repeats.find_repeats(docs).collect())
+    assert [(s["doc_id"], s["n_words"], s["first_doc_id"]) for s in spans] == [(1, 25, 0), (2, 25, 0), (2, 25, 0)]
+    assert all(texts[s["doc_id"]][s["start"]:s["end"]].strip().lower() == passage for s in spans)
+
+
 def test_winnowing_matches_windows_of_hashes(spark):
     text = _prose(21, 200) + " same same same same same same same same same same same same same same same same"
     row = spark.createDataFrame([(text, text + " more"), ("a b", "a b"), (None, "")], "a string, b string").select(
