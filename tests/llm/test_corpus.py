@@ -99,6 +99,15 @@ def test_repeats_inside_a_sentence_are_whole(spark):
     assert all(texts[s["doc_id"]][s["start"]:s["end"]].strip().lower() == passage for s in spans)
 
 
+def test_known_words_in_another_order_are_no_repeat(spark):
+    # Made-up sentences and names; each one is shorter than a passage.
+    parts = ["Старый мост стоит над тихой рекой.", "Утром дети идут в новую школу.", "Вечером город зажигает жёлтые огни.",
+             "Зимой снег лежит на каждой крыше.", "Наш сосед чинит часы и приёмники.", "Anna Berg Carl Dahl Eva Falk Georg Holm"]
+    docs = spark.createDataFrame([(0, " ".join(parts)), (1, " ".join(parts[::-1])), (2, " ".join(parts[::2] + parts[1::2]))],
+                                 "doc_id long, text string")
+    assert repeats.find_repeats(docs).count() == 0
+
+
 def test_winnowing_matches_windows_of_hashes(spark):
     text = _prose(21, 200) + " same same same same same same same same same same same same same same same same"
     row = spark.createDataFrame([(text, text + " more"), ("a b", "a b"), (None, "")], "a string, b string").select(
