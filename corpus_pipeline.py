@@ -23,7 +23,7 @@ from ledgerlake.sources.tables import read_table
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without text in any language: null texts and those without a letter."""
     found = language.identify_languages(docs, language.fit_languages(docs))
-    return docs.where("doc_id is not null").where(found["lang_pred"] != "und")
+    return docs.where("doc_id is not null").where(~found["lang_pred"].eqNullSafe("und"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -169,7 +169,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_price:
     ``spans`` lists start, end (characters, end excluded) and language of each
     stretch.  ``lang_pred`` has the most letters, the first in order on a tie,
     and ``score`` is its share of them.  A text that is null or has no letter
-    is ``und``, with score 0 and no spans.
+    is ``und``, with score 0 and no spans.  If the model has learned no
+    language, ``lang_pred`` is null for a text with letters.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -180,7 +181,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_price:
             scored = [model.word_scores(t) for t in group]
             for t, (_, letters, place), labels in zip(group, scored, label_words([s for s, _, _ in scored], switch_price)):
                 if not len(labels) or not model.languages:
-                    rows.append(("und", 0.0, []))
+                    rows.append((None if len(labels) else "und", 0.0, []))
                     continue
                 total = np.bincount(labels, letters, len(model.languages))
                 cut = np.flatnonzero(np.diff(labels, prepend=-1))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import (chat, fingerprints, language, mixing, near_duplicates, packing, quality, repeats, toxicity,
                             url_filter)
 
@@ -218,6 +219,12 @@ def test_mixed_text_gets_spans(spark):
     assert [g["lang_pred"] for g in got] == ["en", "ru", "und", "und"]
 
 
+def test_unlabelled_texts_are_kept(spark):
+    rows = [(0, "the cat sat", None), (1, "привет", None), (2, "12 ?!", None), (3, None, None), (None, "no id", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_identified(spark, docs, "").orderBy("doc_id").collect()] == [0, 1]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults stand for real ones.
     texts = [_prose(100 + k, 90) + (" you blorp snarg " if k % 3 == 0 else " ") + _prose(900 + k, 90) for k in range(300)]
