@@ -56,15 +56,21 @@ class _Codes(dict):
 class TextEncoder:
     """Encodes texts with the byte-pair vocabulary of a tokenizer file.
 
-    The ids equal those of the file's own tokenizer, special tokens aside:
-    their names inside a text are ordinary text.  Words are always split
-    before a space, so each word is encoded once and then remembered.
+    The ids equal those of the file's own tokenizer.  Its added tokens are
+    found inside texts too and have an id of their own.  Words are always
+    split before a space, so each word is encoded once and then remembered.
     """
 
     def __init__(self, tokenizer_json: str):
         import tiktoken
         described = json.loads(tokenizer_json)
-        special = {t["content"] for t in described["added_tokens"]}
+        added = described["added_tokens"]
+        if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in added}
+        self._special = special
+        # In brackets, so that split() also returns the tokens.
+        self._added = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         byte = _byte_of_character()
         ranks = {bytes(byte[c] for c in t): k for t, k in described["model"]["vocab"].items() if t not in special}
         self._encoding = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -78,6 +84,12 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
+        if self._added and self._added.search(text):
+            parts = self._added.split(text)
+            return b"".join(self._special[p] if k % 2 else self._ordinary(p) for k, p in enumerate(parts) if p)
+        return self._ordinary(text)
+
+    def _ordinary(self, text: str) -> bytes:
         if text.strip() != text or any(run in text for run in _RUNS) or _OTHER_SPACE.search(text):
             return self._whole(text)
         first, inner = self._first, self._inner.__getitem__

@@ -176,6 +176,17 @@ def test_packing_equals_the_tokenizer(docs):
     assert pieces == {k: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for k, t in enumerate(TEXTS)}
 
 
+def test_added_tokens_inside_texts_keep_their_ids():
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(file, encoding="utf-8") as f:
+        encoder = packing.TextEncoder(f.read())
+    end = "<|endoftext|>"
+    # Made-up texts that hold the name of the special token.
+    for text in (end, f"one two{end}three", f"one {end} two\n{end}{end}\n three", f"{end} a", f"a <|endoftext {end}|>", f"  {end}  x"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+
+
 def test_globs_match_like_patterns():
     globs = ["*ab*", "a?c", "*", "x*y*z", "a" * 90 + "*b", ""]
     texts = ["", "ab", "abc", "xayz", "xyz", "a" * 95 + "b", "cab", "a" * 200]
