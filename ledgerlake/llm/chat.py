@@ -1,7 +1,7 @@
 """Formats conversations as training windows of bounded length.
 
-Running sums of the turns' tokens cut a conversation into spans of whole
-turns.  Each span becomes a window: the system turn, a limited stretch of the
+A conversation is cut into spans of whole turns, each as long as the tokens
+allow.  Each span becomes a window: the system turn, a limited stretch of the
 turns just before the span, then the span itself.  Only the span's own
 assistant texts count for the loss, so each is a target exactly once.
 """
@@ -27,13 +27,28 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def _span_starts(turns: DataFrame, tokens: int, history: int) -> DataFrame:
+    """``_conv, _place``: the turns that begin a new span, the first turn aside.
+
+    Spans after the first leave room for the system turn and the history.
+    """
+    sizes = turns.groupBy(F.col("conv_id").alias("_conv")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "n"))).alias("sizes"), F.max("fixed").alias("fixed"))
+    starts = F.aggregate(
+        "sizes", F.struct(F.lit(tokens).alias("room"), F.array().cast("array<int>").alias("starts")),
+        lambda a, t: F.when((t["n"] <= a["room"]) | (t["place"] == 1), F.struct((a["room"] - t["n"]).alias("room"), a["starts"].alias("starts")))
+        .otherwise(F.struct((tokens - history - F.col("fixed") - t["n"]).alias("room"), F.array_append(a["starts"], t["place"]).alias("starts"))))
+    return sizes.select("_conv", F.explode(starts["starts"]).alias("_place"))
+
+
 def format_windows(conversations: DataFrame, tokens: int = 512, history: int = 128) -> DataFrame:
     """``conv_id, window, text, n_repeated, loss`` with one row per window.
 
     A turn takes as many tokens as it has words, and a few for its marks.
     Turns are ordered by ``turn``, ties by role and text; repeated rows stay.
     A null role or text is empty; a line feed in a role becomes a blank.  A
-    turn is never cut, so a single long one can exceed ``tokens``.
+    turn is never cut, so a window exceeds ``tokens`` where a single turn is too
+    long for it together with the system turn.
     ``n_repeated`` counts the leading turns that earlier windows hold, and
     ``loss`` lists start and end (excluded) of the targets in ``text``.
     """
@@ -41,15 +56,20 @@ def format_windows(conversations: DataFrame, tokens: int = 512, history: int = 1
     turns = conversations.select(
         "conv_id", "turn", F.translate(F.coalesce("role", F.lit("")), "\n", " ").alias("role"),
         F.coalesce("text", F.lit("")).alias("said")).select("*", (F.size(split_words(F.col("said"))) + _MARKS).alias("n"))
-    ended = (turns.withColumn("place", F.row_number().over(order))
-             .withColumn("end", F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("span", F.floor((F.col("end") - 1) / (tokens - history)).cast("long")))
+    placed = turns.withColumn("place", F.row_number().over(order))
+    system = (F.col("role") == "system") & (F.col("place") == 1)
+    ended = (placed.withColumn("end", F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("fixed", F.max(F.when(system, F.col("n")).otherwise(0)).over(Window.partitionBy("conv_id"))))
+    opens = _span_starts(placed.withColumn("fixed", F.when(system, F.col("n")).otherwise(0)), tokens, history)
+    ended = (ended.join(opens, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("place") == F.col("_place")), "left")
+             .withColumn("span", F.count("_place").over(Window.partitionBy("conv_id").orderBy("place"))))
     # The next span that holds a turn, and where this one ends.
     later = Window.partitionBy("conv_id").orderBy("span").rangeBetween(1, Window.unboundedFollowing)
     same = Window.partitionBy("conv_id", "span")
-    spans = ended.withColumn("next", F.min("span").over(later)).withColumn("span_end", F.max("end").over(same))
-    system = (F.col("role") == "system") & (F.col("place") == 1)
-    nearby = F.col("next").isNotNull() & (F.col("span_end") - F.col("end") + F.col("n") <= history)
+    following = Window.partitionBy("conv_id").orderBy("span").rangeBetween(1, 1)
+    spans = (ended.withColumn("next", F.min("span").over(later)).withColumn("span_end", F.max("end").over(same))
+             .withColumn("room", F.least(F.lit(history), tokens - F.col("fixed") - F.sum("n").over(following))))
+    nearby = F.col("next").isNotNull() & (F.col("span_end") - F.col("end") + F.col("n") <= F.col("room"))
     repeated = spans.where(~system & nearby).select("conv_id", F.col("next").alias("window"), F.lit(True).alias("again"), "place", "role", "said")
     first = spans.where(system).select("conv_id", F.col("span").alias("first_span"), "place", "role", "said")
     opening = (spans.select("conv_id", F.col("span").alias("window")).distinct().join(first, "conv_id")

@@ -140,6 +140,20 @@ def test_chat_round_trip(spark):
         assert read["targets"] == [t for r, t in own if r == "assistant"]
 
 
+def test_chat_windows_keep_the_budget(spark):
+    # Invented turns: a system turn, many of mixed length, and one that is too long by itself.
+    rng = random.Random(5)
+    rows = [(c, k, ("user", "assistant")[k % 2] if k else "system", _prose(k, rng.randrange(1, 300) if k else 40)) for c in range(8) for k in range(30)]
+    rows += [(8, 0, "system", _prose(0, 40)), (8, 1, "user", _prose(1, 90)), (8, 2, "assistant", _prose(2, 600)), (8, 3, "user", "x")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    over = []
+    for r in chat.format_windows(table, tokens=512).collect():
+        said = [t.partition("\n")[2].removesuffix(chat.END + "\n") for t in r["text"].split(chat.START)[1:]]
+        if sum(len(t.split()) + 4 for t in said) > 512:
+            over.append((r["conv_id"], len(said)))
+    assert over == [(8, 2)]  # the long turn behind the system turn, without history
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(0)
     rows = [(k, "abc"[k % 3] if k % 5 else None, rng.randrange(1, 400)) for k in range(3000)]
