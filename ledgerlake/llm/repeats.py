@@ -21,7 +21,7 @@ from ledgerlake.llm.near_duplicates import _mixed, _powers
 
 # Bytes of text for each bit of the sieve, and its most bits.  A fuller sieve
 # lets more runs through to the comparison; it never holds back a repeated one.
-_BYTES_A_BIT, _MOST_BITS = 128, 1 << 30
+_BYTES_A_BIT, _MOST_BITS = 16, 1 << 30
 _ROWS = 500_000
 
 
