@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import language, mixing, near_duplicates, packing, quality, repeats, toxicity, url_filter
+from ledgerlake.llm import common_lines, language, mixing, near_duplicates, packing, quality, repeats, toxicity, url_filter
 from ledgerlake.llm.words import split_words
 from ledgerlake.sources.tables import read_table
 
@@ -81,3 +81,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(documents.where("not held_out").select("doc_id", "text").join(labels, "doc_id"))
     scored = documents.select("doc_id", "held_out", toxicity.toxicity_score(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines that ten or more of them share."""
+    left = common_lines.drop_common_lines(read_table(spark, data_dir, "documents"), min_documents=10)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
