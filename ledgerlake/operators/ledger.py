@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.accounts import ASSET
+from ledgerlake.functions.accounts import ASSET, ledger_prefix
 from ledgerlake.functions.money import AMOUNT, SUM_AMOUNT, convert_to_roubles, signed_movement
 from ledgerlake.operators.temporal import account_day_spine, attach_rate, seed_version, version_on_day
 
@@ -58,7 +58,11 @@ def daily_turnover(postings: DataFrame, accounts: DataFrame, rate_table: DataFra
         postings = postings.where(F.col("oper_date") >= F.lit(lo))
     if hi is not None:
         postings = postings.where(F.col("oper_date") <= F.lit(hi))
-    sums = sum_legs(postings).drop("legs")
+    return turnover_of_sums(sum_legs(postings).drop("legs"), accounts, rate_table, with_version)
+
+
+def turnover_of_sums(sums: DataFrame, accounts: DataFrame, rate_table: DataFrame, with_version: bool = False) -> DataFrame:
+    """Turnover rows from the leg sums of account-days."""
     versioned = version_on_day(sums, accounts)
     priced = attach_rate(versioned, rate_table)
     cols = [
@@ -74,6 +78,29 @@ def daily_turnover(postings: DataFrame, accounts: DataFrame, rate_table: DataFra
     return priced.select(*cols)
 
 
+def correspondence(postings: DataFrame, accounts: DataFrame, rate_table: DataFrame) -> DataFrame:
+    """Postings and rouble amounts per month, debited and credited ledger account.
+
+    A posting counts if both of its accounts have a version that day.  Amounts
+    are first summed per pair of accounts and day, so an account on a large
+    part of all postings sends one row per pair, day and task.  What each sum
+    is worth is added up exactly and rounded once.
+    """
+    sides = ("debet", "credit")
+    pairs = postings.groupBy(F.col("oper_date").alias("on_date"), "debet_account_rk", "credit_account_rk").agg(
+        F.count("*").alias("postings"), *[F.coalesce(F.sum(f"{s}_amount"), F.lit(0)).cast("decimal(19,2)").alias(f"{s}_sum") for s in sides])
+    days = pairs.select("on_date", F.explode(F.array("debet_account_rk", "credit_account_rk")).alias("account_rk")).distinct()
+    known = attach_rate(version_on_day(days, accounts), rate_table)
+    for s in sides:
+        mine = known.select("on_date", F.col("account_rk").alias(f"{s}_account_rk"), ledger_prefix("account_number").alias(f"{s}_ledger"),
+                            F.col("rate").alias(f"{s}_rate"))
+        pairs = pairs.join(mine, ["on_date", f"{s}_account_rk"])
+    return pairs.groupBy(F.trunc("on_date", "month").alias("from_date"), F.col("debet_ledger").alias("debit_ledger"),
+                         F.col("credit_ledger")).agg(
+        F.sum("postings").alias("postings"),
+        *[F.sum(F.col(f"{s}_sum") * F.col(f"{s}_rate")).cast(SUM_AMOUNT).alias(f"{s}_rub") for s in sides])
+
+
 def seed_balances(balances: DataFrame, accounts: DataFrame, rate_table: DataFrame,
                   seed_date: dt.date) -> DataFrame:
     """Opening rows of the balance mart from the snapshot dated ``seed_date``.

@@ -100,7 +100,7 @@ def trial_balance(accounts: DataFrame, chart: DataFrame, turnover: DataFrame,
     classes = account_classes(accounts, chart, periods)
     p = periods.select("from_date", "to_date", "prev_date")
     bal = balances.select("on_date", "account_rk", "balance_out_rub")
-    opening = (bal.join(F.broadcast(p.select("from_date", "prev_date")), F.col("on_date") == F.col("prev_date"))
+    opening = (bal.join(F.broadcast(p.select("from_date", "prev_date").distinct()), F.col("on_date") == F.col("prev_date"))
                   .select("from_date", "account_rk", F.col("balance_out_rub").alias("balance_in")))
     closing = (bal.join(F.broadcast(p.select("from_date", "to_date")), F.col("on_date") == F.col("to_date"))
                   .select("from_date", "to_date", "account_rk", F.col("balance_out_rub").alias("balance_out")))

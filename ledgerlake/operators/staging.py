@@ -40,11 +40,11 @@ def duplicates_dropped(df: DataFrame, ignore: tuple[str, ...] = ("line_no",),
 
 
 def keep_last_delivered(df: DataFrame, key: tuple[str, ...] | list[str],
-                        order: tuple[str, ...] = LINEAGE) -> DataFrame:
-    """One row per ``key``: the one delivered last (greatest ``order`` tuple)."""
+                        order: tuple[str, ...] = LINEAGE, first: bool = False) -> DataFrame:
+    """One row per ``key``: the one delivered last (greatest ``order`` tuple), or ``first``."""
     key = list(key)
     rest = [c for c in df.columns if c not in key and c not in order]
-    winner = F.max(F.struct(*order, *rest)).alias("_w")
+    winner = (F.min if first else F.max)(F.struct(*order, *rest)).alias("_w")
     return (df.groupBy(*key).agg(winner)
               .select(*[F.col(c) for c in key], *[F.col(f"_w.{c}").alias(c) for c in (*order, *rest)])
               .select(*df.columns))
@@ -80,16 +80,18 @@ def stage_balances(raw: DataFrame) -> DataFrame:
     return parsed.select("on_date", "account_rk", "currency_rk", "balance_out")
 
 
-def stage_accounts(raw: DataFrame) -> DataFrame:
-    """Account versions keyed by (data_actual_date, account_rk); texts as given."""
+def stage_accounts(raw: DataFrame, first: bool = False) -> DataFrame:
+    """Account versions keyed by (data_actual_date, account_rk); texts as given.
+    With ``first``, as they were before later deliveries corrected them."""
     spec = SPECS["md_account_d"]
-    kept = keep_last_delivered(drop_all_copies(raw), spec.key)
+    kept = keep_last_delivered(drop_all_copies(raw), spec.key, first=first)
     return kept.select(*spec.columns)
 
 
-def stage_rates(raw: DataFrame) -> DataFrame:
-    """Rate intervals keyed by (data_actual_date, currency_rk); rates as decimal(18,8)."""
-    kept = keep_last_delivered(drop_all_copies(raw), ("data_actual_date", "currency_rk"))
+def stage_rates(raw: DataFrame, first: bool = False) -> DataFrame:
+    """Rate intervals keyed by (data_actual_date, currency_rk); rates as decimal(18,8).
+    With ``first``, as they were before later deliveries corrected them."""
+    kept = keep_last_delivered(drop_all_copies(raw), ("data_actual_date", "currency_rk"), first=first)
     return kept.select("data_actual_date", "data_actual_end_date", "currency_rk",
                        to_rate("reduced_cource").alias("reduced_cource"), "code_iso_num")
 

@@ -96,6 +96,19 @@ def attach_rate(df: DataFrame, rate_table: DataFrame, currency: str = "currency_
               .withColumn("rate", F.coalesce(F.col("rate"), F.lit(1).cast(RATE))))
 
 
+def attach_valid_rate(df: DataFrame, rates: DataFrame, currency: str = "currency_rk", day: str = "on_date") -> DataFrame:
+    """Add the ``rate`` of the latest-starting rate row valid on each row's own
+    date, whatever the date; 1 without one, or if its rate is null.
+
+    Rates are looked up once for each currency and date that occurs."""
+    days = df.select(F.col(currency).alias("_rc"), F.col(day).alias("_rd")).distinct()
+    r = rates.select(F.col("currency_rk").alias("_c"), F.col(START).alias("_start"), F.col(END).alias("_end"), "reduced_cource")
+    found = (days.join(r, (F.col("_rc") == F.col("_c")) & valid_on(F.col("_rd"), "_start", "_end"))
+                 .groupBy("_rc", "_rd").agg(F.max(F.struct("_start", "reduced_cource")).alias("_w")))
+    return (df.join(found, (F.col(currency) == F.col("_rc")) & (F.col(day) == F.col("_rd")), "left")
+              .withColumn("rate", F.coalesce(F.col("_w.reduced_cource"), F.lit(1)).cast(RATE)).drop("_rc", "_rd", "_w"))
+
+
 VERSION_COLUMNS = ("account_number", "char_type", "currency_rk", "currency_code")
 
 

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import loading, report, staging
+from ledgerlake.operators import loading, report
+from ledgerlake.plans.batches import StagedBatches
 from ledgerlake.plans.marts import new_store
+from ledgerlake.session import side_by_side
 from ledgerlake.sources import extracts as ex
 from ledgerlake.sources.runlog import RunLog
 from ledgerlake.sources.store import MartStore
@@ -52,60 +54,16 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(F.size(missing) == 0, F.lit("ok")).otherwise(F.lit("missing")).alias("status"))
 
 
-def batch_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records with batch and table, list of files with batch and table)."""
-    dec = ex.decoded_lines(lines, EXTRACTS)
-    recs = loading.with_batch(ex.records(dec))
-    files = loading.with_batch(lines.where(F.col("file_name").startswith(EXTRACTS)).select("file_name").distinct())
-    return recs, files
-
-
-def publish_batches(store: MartStore, cleaned: dict[str, DataFrame], outcomes: DataFrame) -> None:
-    """Publish every loaded batch: upsert five tables (later batch, then later
-    line wins a key) and replace postings with the last batch that loaded
-    any.  Failed batches publish nothing.  ``cleaned`` holds each table's
-    cleaned rows."""
-    ok = outcomes.where(F.col("status") == "loaded").select("batch", "table_name")
-    for t in STAGING_TABLES:
-        spec = SPECS[t]
-        rows = cleaned[t].join(ok.where(F.col("table_name") == t).drop("table_name"), "batch", "left_semi")
-        if t == "ft_posting_f":
-            last = rows.agg(F.max("batch")).first()[0]
-            if last is not None:
-                store.overwrite(t, rows.where(F.col("batch") == last).select(*spec.columns, "file_name", "line_no"))
-            continue
-        ordered = rows.select(*spec.columns, F.col("batch").alias("extract_file"), "line_no")
-        staged = staging.keep_last_delivered(ordered, spec.key).select(*spec.columns)
-        store.overwrite(t, staged)
-
-
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and load every delivered batch of six extracts, all or nothing per batch."""
-    recs, files = batch_records(_lines(spark, data_dir))
-    store = new_store(spark, "load_staging")
-    # Decoded records are written once: validation and publishing both read them.
-    store.overwrite("decoded_records", recs)
-    recs = store.read("decoded_records")
-    rows = {}
-    for t in STAGING_TABLES:
-        store.overwrite(f"clean_{t}", loading.table_rows(recs, t))
-        rows[t] = store.read(f"clean_{t}")
-    outcomes = loading.batch_outcomes(recs, files, rows)
-    store.overwrite("load_outcomes", outcomes)
-    outcomes = store.read("load_outcomes")
-    log = RunLog(store)
-    per_batch = outcomes.groupBy("batch").agg(
-        F.max(F.col("status") == "failed").alias("failed"), F.sum("rows_loaded").alias("rows")).collect()
-    ok_notes = [f"batch={r[0]}" for r in per_batch if not r[1]]
-    bad = [r for r in per_batch if r[1]]
-    if bad:
-        runs = log.start("load_staging", "load_batch", [f"batch={r[0]}" for r in bad])
-        log.finish("load_staging", "load_batch", runs, {}, status="FAILED",
-                   error="batch failed validation; nothing published")
-    with log.runs("load_staging", "load_batch", ok_notes) as counts:
-        publish_batches(store, rows, outcomes)
-        counts.update({f"batch={r[0]}": int(r[2] or 0) for r in per_batch if not r[1]})
-    return outcomes
+    """Clean and load every delivered batch of six extracts, all or nothing per batch.
+
+    Five staging tables are updated by key, a later batch winning; the postings
+    are those of the last batch that brought any.
+    """
+    batches = StagedBatches(new_store(spark, "load_staging"))
+    batches.load(_lines(spark, data_dir))
+    side_by_side(lambda t=t: batches.store.overwrite(t, batches.latest(t)) for t in STAGING_TABLES)
+    return batches.outcomes()
 
 
 # Header of a trial-balance exchange file: the report columns in order.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.calendar import DEFAULT_CALENDAR, LedgerCalendar
 from ledgerlake.operators import ledger, report, staging, temporal
+from ledgerlake.session import side_by_side
 from ledgerlake.sources.tables import read_table
 
 
@@ -24,6 +25,13 @@ class LedgerRun:
         self.data_dir = data_dir
         self.cal = calendar
 
+    @classmethod
+    def of_tables(cls, spark: SparkSession, staged: dict[str, DataFrame], calendar: LedgerCalendar = DEFAULT_CALENDAR) -> "LedgerRun":
+        """A run over staged tables that are at hand, by the names in ``STAGED``, instead of a data folder."""
+        run = cls(spark, "", calendar)
+        run.__dict__.update(staged)
+        return run
+
     STAGED = ("postings", "balances", "accounts", "rates", "currencies", "chart")
 
     def materialize(self, store, names=STAGED + ("rate_table",)) -> "LedgerRun":
@@ -31,8 +39,9 @@ class LedgerRun:
         rates) to ``store`` once and read them back, so inputs a job reads
         several times are not recomputed; the written tables also cut the
         lineage.  Inputs read once are better left lazy."""
+        tables = {n: getattr(self, n) for n in names}
+        side_by_side(lambda n=n, t=t: store.overwrite(f"stg_{n}", t) for n, t in tables.items())
         for n in names:
-            store.overwrite(f"stg_{n}", getattr(self, n))
             self.__dict__[n] = store.read(f"stg_{n}")
         return self
 

@@ -9,19 +9,22 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.calendar import DEFAULT_CALENDAR, LedgerCalendar
 from ledgerlake.functions.money import AMOUNT, SUM_AMOUNT, convert_to_roubles
-from ledgerlake.operators import ledger, temporal
+from ledgerlake.operators import ledger, statements, temporal
 from ledgerlake.plans.inputs import LedgerRun
 from ledgerlake.session import run_folder
 from ledgerlake.sources.runlog import RunLog, now
 from ledgerlake.sources.store import MartStore
 
 DAG = "fill_dm"
+TURNOVER_DDL = ", ".join(f"{c} {AMOUNT}" for c in ledger.TURNOVER_COLUMNS[2:])
+TURNOVER_DDL = f"account_rk bigint, {TURNOVER_DDL}, on_date date"
 
 
 def new_store(spark: SparkSession, job: str) -> MartStore:
@@ -220,12 +223,20 @@ def backfill_resume(spark: SparkSession, data_dir: str, stop_after: dt.date = dt
 def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot balances in roubles at the rate of their own currency and date."""
     r = LedgerRun(spark, data_dir)
-    priced = temporal.attach_rate(r.balances, r.rate_table)
+    priced = temporal.attach_valid_rate(r.balances, r.rates)
     return priced.select("on_date", "account_rk", "currency_rk", "balance_out",
                          F.when(F.col("balance_out").isNotNull(),
                                 convert_to_roubles("balance_out", "rate")).alias("balance_out_rub"))
 
 
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting of every account in order, with its counterparty and the balance after it."""
+    store = new_store(spark, "account_statements")
+    run = LedgerRun(spark, data_dir).materialize(store, ("postings", "accounts", "rate_table"))
+    run.__dict__["postings"] = run.postings.where(F.col("oper_date").between(F.lit(run.cal.start), F.lit(run.cal.end)))
+    return statements.account_statements(run.postings, run.accounts, run.balances_with_seed())
+
+
 def signed_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover rows as signed balance movements by the side of that day's version."""
     r = LedgerRun(spark, data_dir)
@@ -292,11 +303,29 @@ def rows_written(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.coalesce("balance_rows", F.lit(0)).alias("balance_rows")))
 
 
+def turnover_calls(run: LedgerRun, store: MartStore, days: list[dt.date]) -> dict[str, Callable[[], int]]:
+    """The turnover job as one call per day, by its run-log note.
+
+    Postings are stored by date first, so that a call reads its own day only."""
+    store.replace_slices("postings_by_day", run.postings, "oper_date")
+    postings = store.read("postings_by_day")
+
+    def call(day: dt.date) -> Callable[[], int]:
+        return lambda: store.replace_slices("dm_account_turnover_f", ledger.daily_turnover(
+            postings.where(F.col("oper_date") == F.lit(day)), run.accounts, run.rate_table), "on_date", [day])
+
+    store.create("dm_account_turnover_f", TURNOVER_DDL, "on_date")
+    return {f"on_date={d.isoformat()}": call(d) for d in days}
+
+
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover job called for every day of the range, one logged run per call;
-    returns the runs' final states without ids and timestamps."""
+    returns the runs' final states without ids and timestamps.  A failing day
+    leaves the others alone; its error is raised once they are done."""
     store = new_store(spark, "run_audit")
-    run = LedgerRun(spark, data_dir).materialize(store, ("postings",))
+    run = LedgerRun(spark, data_dir).materialize(store, ("accounts", "rate_table"))
     log = RunLog(store)
-    write_turnover(run, store, log, dates=run.cal.days())
+    errors = log.call_each(DAG, "dm_account_turnover", turnover_calls(run, store, run.cal.days()))
+    if errors:
+        raise next(iter(errors.values()))
     return log.state().select("note", "dag_id", "task_id", "status", "rows_loaded")

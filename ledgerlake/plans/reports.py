@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.accounts import ASSET, is_rub, ledger_prefix
 from ledgerlake.functions.dates import report_period_columns
-from ledgerlake.functions.money import SUM_AMOUNT
-from ledgerlake.operators import ledger, report
+from ledgerlake.functions.money import MOVEMENT, SUM_AMOUNT, convert_to_roubles
+from ledgerlake.operators import ledger, report, temporal
 from ledgerlake.operators.temporal import START
 from ledgerlake.plans.inputs import LedgerRun
 from ledgerlake.plans.marts import DAG, new_store
@@ -189,6 +189,22 @@ def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.count(F.lit(1)).alias("accounts")))
 
 
+def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign-currency balances at each month end's rate against their booked roubles."""
+    r = LedgerRun(spark, data_dir)
+    foreign = r.month_end_balances().where(~is_rub("currency_code"))
+    revalued = convert_to_roubles("balance_out", "rate")
+    return temporal.attach_rate(foreign, r.rate_table).select(
+        "on_date", "account_rk", "currency_rk", "balance_out", F.col("balance_out_rub").alias("booked_rub"),
+        revalued.alias("revalued_rub"), (revalued - F.col("balance_out_rub")).cast(MOVEMENT).alias("difference"))
+
+
+def ledger_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ledger accounts were debited against which others each month, in roubles."""
+    r = LedgerRun(spark, data_dir)
+    return ledger.correspondence(r.postings, r.accounts, r.rate_table)
+
+
 def top_accounts_by_turnover(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` accounts with the largest rouble debit turnover per month.
 

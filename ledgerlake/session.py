@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings the library's plans rely on: UTC business dates, adaptive
 # execution (runtime broadcast of small sides, skew splitting, partition
 # coalescing) and no web UI.
@@ -34,18 +39,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def side_by_side(calls: Iterable[Callable[[], T]], at_once: int = 6) -> list[T]:
+    """Results of independent jobs that Spark works on at the same time."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(lambda call: call(), calls))
+
+
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for marts, logs and exports.
 
     Uses ``ledgerlake.storage.dir`` when set, else the session's checkpoint
     folder (``spark.checkpoint.dir``), else the SQL warehouse folder.  On a
     cluster these name shared storage; the library never falls back to a
-    machine-local temporary folder.
+    machine-local temporary folder.  Spark's own default warehouse is one, so
+    it only serves sessions that run on one machine.
     """
-    for key in ("ledgerlake.storage.dir", "spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+    for key in ("ledgerlake.storage.dir", "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse and ("spark.sql.warehouse.dir" in dict(spark.sparkContext.getConf().getAll())
+                      or spark.sparkContext.master.startswith("local")):
+        return warehouse.rstrip("/")
     raise RuntimeError("no shared storage folder configured")
 
 

@@ -9,7 +9,10 @@ not one write per date.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -37,9 +40,11 @@ class RunLog:
     def __init__(self, store: MartStore):
         self.store = store
         self.spark = store.spark
+        self._writing = threading.Lock()
 
     def _append(self, rows: list[tuple]) -> None:
-        self.store.append(self.TABLE, self.spark.createDataFrame(rows, EVENT_DDL))
+        with self._writing:
+            self.store.append(self.TABLE, self.spark.createDataFrame(rows, EVENT_DDL))
 
     def start(self, dag_id: str, task_id: str, notes: list[str]) -> dict[str, tuple[str, dt.datetime]]:
         """Record a STARTED event for each note; return note -> (run_id, started_at)."""
@@ -73,6 +78,27 @@ class RunLog:
             raise
         self.finish(dag_id, task_id, runs, counts)
 
+    def call_each(self, dag_id: str, task_id: str, calls: dict[str, Callable[[], int]], at_once: int = 4) -> dict[str, Exception]:
+        """Log one run per call, by note; each call returns the rows it loaded.
+
+        A call that fails is recorded FAILED with its error and leaves the
+        others alone.  Returns the errors by note, for the caller to raise.
+        Spark works on up to ``at_once`` calls side by side.
+        """
+        runs, errors = self.start(dag_id, task_id, list(calls)), {}
+
+        def call(note: str) -> None:
+            run = {note: runs[note]}
+            try:
+                self.finish(dag_id, task_id, run, {note: calls[note]()})
+            except Exception as exc:
+                errors[note] = exc
+                self.finish(dag_id, task_id, run, {}, status="FAILED", error=f"{type(exc).__name__}: {exc}")
+
+        with ThreadPoolExecutor(at_once) as pool:
+            list(pool.map(call, calls))
+        return errors
+
     def events(self) -> DataFrame:
         return self.store.read(self.TABLE)
 

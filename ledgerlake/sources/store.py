@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -107,11 +108,15 @@ class MartStore:
         except Py4JJavaError:  # Spark skips the observation of a plan it knows to be empty
             metrics = {"dates": [r[0] for r in df.select(date_col).distinct().collect()], "rows": df.count()}
         self.spark.catalog.refreshTable(t)
-        written = set(metrics.get("dates") or [])
-        if dates:
+        # A date without rows now needs clearing only if it had some before.
+        left = set(dates or ()) - set(metrics.get("dates") or [])
+        if left:
+            stored = {unquote(r[0].partition("=")[2]) for r in self.spark.sql(f"SHOW PARTITIONS {t}").collect()}
+            left = {d for d in left if str(d) in stored}
+        if left:
             empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                               for f in df.schema.fields if f.name != date_col)
-            for d in sorted(set(dates) - written):
+            for d in sorted(left):
                 self.spark.sql(f"INSERT OVERWRITE TABLE {t} PARTITION ({date_col} = '{d}') "
                                f"SELECT {empty} WHERE false")
             self.spark.catalog.refreshTable(t)

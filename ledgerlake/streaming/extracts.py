@@ -3,81 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlake.operators import loading, staging
-from ledgerlake.plans.extracts import batch_records
-from ledgerlake.plans.staging import upsert
-from ledgerlake.sources.runlog import RunLog
+from ledgerlake.plans.batches import StagedBatches
 from ledgerlake.sources.store import MartStore
-from ledgerlake.sources.tables import SPECS, STAGING_TABLES
 
 LINE_SCHEMA = "file_name string, line_no bigint, line binary"
 
 
 class ExtractBatchStream:
-    """Loads every complete batch folder that lands, in name order.
+    """Loads every complete batch folder that lands.
 
-    Each micro-batch validates its batches with the batch-load rules,
-    publishes the loaded ones (upsert five tables, replace postings) and
-    then records them as committed.  Batches already committed are skipped,
-    so a batch is never loaded twice; one interrupted before its commit
-    record is loaded again from scratch (the upsert gives the same rows).
+    A micro-batch is loaded like any other set of batches: its rows become
+    visible with one record, and batches recorded before are left out.  A
+    micro-batch that Spark hands over again after a stop, in this process or a
+    new one, therefore adds nothing twice.  As batch names decide which line
+    wins a key, the order of arrival doesn't matter.
     """
 
     def __init__(self, spark: SparkSession, landing: str, store: MartStore, checkpoint: str,
-                 files_per_trigger: int = 1):
-        self.spark, self.landing, self.store = spark, landing, store
+                 files_per_trigger: int = 1000):
+        self.spark, self.landing = spark, landing
         self.checkpoint, self.files_per_trigger = checkpoint, files_per_trigger
-        self.log = RunLog(store)
-
-    def committed(self) -> set[str]:
-        if not self.spark.catalog.tableExists(self.store.table_name("committed_batches")):
-            return set()
-        return {r[0] for r in self.store.read("committed_batches").collect()}
-
-    def _apply(self, lines: DataFrame, batch_id: int) -> None:
-        done = self.committed()
-        recs, files = batch_records(lines)
-        outcomes = loading.batch_outcomes(recs, files).where(~F.col("batch").isin(*done) if done else F.lit(True))
-        rows = outcomes.orderBy("batch", "table_name").collect()
-        for b in sorted({r[0] for r in rows}):
-            mine = [r for r in rows if r[0] == b]
-            self._publish(recs.where(F.col("batch") == b), b, mine)
-
-    def _publish(self, recs: DataFrame, batch: str, outcome_rows: list) -> None:
-        note = f"batch={batch}"
-        failed = any(r[2] == "failed" for r in outcome_rows)
-        runs = self.log.start("load_staging", "load_batch", [note])
-        if not failed:
-            for t in STAGING_TABLES:
-                if not any(r[1] == t and r[2] == "loaded" for r in outcome_rows):
-                    continue
-                spec = SPECS[t]
-                rows = loading.table_rows(recs, t)
-                if t == "ft_posting_f":
-                    self.store.overwrite(t, rows.select(*spec.columns, "file_name", "line_no"))
-                    continue
-                ordered = rows.select(*spec.columns, F.col("batch").alias("extract_file"), "line_no")
-                upsert(self.store, t, staging.keep_last_delivered(ordered, spec.key).select(*spec.columns),
-                       list(spec.key))
-        outcome = self.spark.createDataFrame([tuple(r) for r in outcome_rows],
-                                             "batch string, table_name string, status string, rows_loaded bigint")
-        self.store.append("load_outcomes", outcome)
-        self.store.append("committed_batches", self.spark.createDataFrame([(batch,)], "batch string"))
-        total = sum(r[3] for r in outcome_rows)
-        if failed:
-            self.log.finish("load_staging", "load_batch", runs, {}, status="FAILED", error=f"{batch} failed validation")
-        else:
-            self.log.finish("load_staging", "load_batch", runs, {note: total})
+        self.batches = StagedBatches(store)
 
     def run_available(self) -> None:
+        """Load every batch that has landed, then stop."""
         stream = (self.spark.readStream.schema(LINE_SCHEMA)
                   .option("maxFilesPerTrigger", self.files_per_trigger).parquet(self.landing))
-        q = (stream.writeStream.foreachBatch(self._apply)
+        q = (stream.writeStream.foreachBatch(lambda lines, _: self.batches.load(lines))
              .option("checkpointLocation", self.checkpoint)
              .trigger(availableNow=True).start())
         q.awaitTermination()
 
     def outcomes(self) -> DataFrame:
-        return self.store.read("load_outcomes")
+        return self.batches.outcomes()

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import strip_ws
-from ledgerlake.operators import loading
 from ledgerlake.plans import extracts, staging
+from ledgerlake.plans.batches import StagedBatches
 from ledgerlake.session import run_folder
 from ledgerlake.sources import exports
 from ledgerlake.sources import extracts as ex
@@ -74,8 +74,9 @@ def _outcome(spark, header, row):
     """Status of a made-up postings file."""
     name = "extracts/2018-01-09/b0001/ft_posting_f.csv"
     lines = spark.createDataFrame([(name, 1, header.encode()), (name, 2, row.encode())], "file_name string, line_no long, line binary")
-    records, files = extracts.batch_records(lines)
-    return {r["table_name"]: r["status"] for r in loading.batch_outcomes(records, files).collect()}["ft_posting_f"]
+    batches = StagedBatches(MartStore(spark, run_folder(spark, "test_outcome")))
+    batches.load(lines)
+    return {r["table_name"]: r["status"] for r in batches.outcomes().collect()}["ft_posting_f"]
 
 
 def test_postings_without_a_column_or_with_bad_numbers_fail(spark):
