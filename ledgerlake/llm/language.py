@@ -145,20 +145,20 @@ def _groups(texts: pd.Series) -> Iterator[list[str]]:
     yield group
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 1000, characters: int = 4000) -> LanguageModel:
-    """Learns from about ``per_language`` texts of each value of ``lang``.
+def fit_languages(labelled: DataFrame, per_language: int = 1000, characters: int = 100_000) -> LanguageModel:
+    """Learns from about ``per_language`` whole texts of each value of ``lang``.
 
-    The sample is drawn by a hash of the text, so reruns agree, and takes the
-    first ``characters`` of each text; it bounds what reaches the driver.
-    Rows without a text or language are left out.
+    The sample is drawn by a hash of the text, so reruns agree.  It bounds what
+    reaches the driver, together with ``characters``: longer texts, and rows
+    without a text or language, are left out.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
+    labelled = labelled.where("text is not null and lang is not null").where(F.length("text") <= characters).select("lang", "text")
     counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return LanguageModel.fit([], [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])[F.col("lang")]
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003
-    rows = labelled.where(drawn).select("lang", F.substring("text", 1, characters).alias("text")).distinct().toPandas()
+    rows = labelled.where(drawn).distinct().toPandas()
     return LanguageModel.fit(rows["text"].tolist(), rows["lang"].tolist())
 
 

@@ -77,8 +77,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document; a quarter of them is held out from learning."""
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", _id_remainder(4) == 2)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(documents.where("not held_out").select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(_id_remainder(4) != 2)
+    model = toxicity.fit_toxicity(documents, labels)
     scored = documents.select("doc_id", "held_out", toxicity.toxicity_score(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

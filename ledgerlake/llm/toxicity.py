@@ -2,8 +2,8 @@
 
 A gated recurrent network reads windows of words in both directions; attention
 over its states gives each window one vector and one score.  A word enters by
-what its letters and the word itself say in labelled texts: log odds of letter
-triples and of the word.  Windows overlap, all of them are scored, and
+its letters, and by what they and the word itself say in labelled texts: log odds
+of letter triples and of the word.  Windows overlap, all of them are scored, and
 a text scores as its worst window.  Everything is numpy.
 """
 
@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.language import word_triples
 
-WINDOW, STRIDE, HIDDEN, INPUTS = 64, 48, 6, 4
+WINDOW, STRIDE, HIDDEN, LETTERS = 64, 48, 6, 16
+INPUTS = 4 + LETTERS
+_FOLDS = 5
+_STEPS = 150  # of learning at least, however few texts there are
 _TRIPLES = 1 << 18
 _AT_ONCE = 1024  # windows in one pass of the network
 
@@ -32,8 +35,23 @@ def _word_keys(triples: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _log_odds(toxic: np.ndarray, clean: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Shrunk towards 0, so that what few texts hold says little."""
-    return np.log((toxic + 2) / (n[1] + 4) / ((clean + 2) / (n[0] + 4))).astype(np.float32)
+    """How much likelier toxic texts hold something than clean ones; near 0 for what few texts hold."""
+    share = n / n.sum()
+    return np.log((toxic + 4 * share[1]) / (clean + 4 * share[0]) * share[0] / share[1]).astype(np.float32)
+
+
+@dataclass
+class Text:
+    """A text's words: letter triples of all of them, where each word's begin, and a key of each word."""
+
+    triples: np.ndarray
+    first: np.ndarray
+    keys: np.ndarray
+
+    @staticmethod
+    def read(text: str) -> "Text":
+        triples, first, _, _ = word_triples(text)
+        return Text(triples, first, _word_keys(triples, first) if len(first) else np.zeros(0, np.uint64))
 
 
 @dataclass
@@ -45,31 +63,29 @@ class Evidence:
     triple_odds: np.ndarray
 
     @staticmethod
-    def fit(texts: list[str], toxic: np.ndarray) -> "Evidence":
-        triple_counts, words = np.zeros((2, _TRIPLES)), ([], [])
+    def fit(texts: list[Text], toxic: np.ndarray) -> "Evidence":
+        triple_counts, words = np.zeros((2, _TRIPLES)), ([np.zeros(1, np.uint64)], [np.zeros(1, np.uint64)])
         for text, label in zip(texts, toxic):
-            triples, first, _, _ = word_triples(text)
-            if len(first):
-                triple_counts[label, np.unique(triples)] += 1
-                words[label].append(np.unique(_word_keys(triples, first)))
-        n = np.bincount(toxic, minlength=2)
-        keys, label = np.concatenate([*words[0], *words[1], np.zeros(1, np.uint64)]), np.zeros(0, np.int64)
-        label = np.repeat([0, 1, 0], [sum(map(len, words[0])), sum(map(len, words[1])), 1])
-        keys, inverse = np.unique(keys, return_inverse=True)
-        clean, bad = np.bincount(inverse[label == 0], minlength=len(keys)), np.bincount(inverse[label == 1], minlength=len(keys))
-        often = (clean + bad >= 5) | (keys == 0)
+            triple_counts[label, np.unique(text.triples)] += 1
+            words[label].append(np.unique(text.keys))
+        n, words = np.bincount(toxic, minlength=2), [np.concatenate(w) for w in words]
+        keys, inverse = np.unique(np.concatenate(words), return_inverse=True)
+        clean, bad = (np.bincount(part, minlength=len(keys)) for part in np.split(inverse, [len(words[0])]))
+        often = (clean + bad >= 4) | (keys == 0)
         return Evidence(keys[often], _log_odds(bad, clean, n)[often], _log_odds(triple_counts[1], triple_counts[0], n))
 
-    def inputs(self, text: str) -> np.ndarray:
-        """Words x inputs."""
-        triples, first, _, _ = word_triples(text)
-        if not len(first):
+    def inputs(self, text: Text) -> np.ndarray:
+        """Words x inputs: what the word, its likeliest triple and all its triples say, a constant, and its letters."""
+        n, length = len(text.first), np.diff(text.first, append=len(text.triples))
+        if not n:
             return np.zeros((0, INPUTS), np.float32)
-        key = _word_keys(triples, first)
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        letters, length = self.triple_odds[triples], np.diff(first, append=len(triples))
-        return np.stack([np.where(self.keys[at] == key, self.odds[at], 0), np.maximum.reduceat(letters, first),
-                         np.add.reduceat(letters, first) / length, np.ones(len(first))], 1).astype(np.float32)
+        at = np.minimum(np.searchsorted(self.keys, text.keys), len(self.keys) - 1)
+        says = self.triple_odds[text.triples]
+        # Triples dealt into a few classes spell the word well enough to tell it from most others.
+        letters = np.bincount(np.repeat(np.arange(n) * LETTERS, length) + text.triples % LETTERS, minlength=n * LETTERS)
+        return np.column_stack([np.where(self.keys[at] == text.keys, self.odds[at], 0), np.maximum.reduceat(says, text.first),
+                                np.add.reduceat(says, text.first) / length, np.ones(n),
+                                letters.reshape(n, LETTERS) / np.sqrt(length)[:, None]]).astype(np.float32)
 
 
 def windows(inputs: np.ndarray) -> np.ndarray:
@@ -110,7 +126,7 @@ class GatedNetwork:
         return np.concatenate([states[:, 0], states[::-1, 1]], -1), steps
 
     def _pool(self, states: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        score = states @ self.weights["attend"] - 1e4 * (x[..., -1].T == 0)
+        score = states @ self.weights["attend"] - 1e4 * (x[..., 3].T == 0)
         share = np.exp(score - score.max(0))
         share /= share.sum(0)
         pooled = (share[..., None] * states).sum(0)
@@ -160,27 +176,43 @@ class GatedNetwork:
 
 @dataclass
 class ToxicityModel:
-    evidence: Evidence
+    evidence: Evidence | None
     network: GatedNetwork
 
     @staticmethod
     def fit(texts: list[str], toxic: list[int], rounds: int = 12) -> "ToxicityModel":
-        """A toxic text teaches by the window with the most evidence, a clean one also by another."""
-        label = np.array(toxic, np.int64)
-        evidence, network, x, y = Evidence.fit(texts, label), GatedNetwork(), [], []
-        for k, (text, t) in enumerate(zip(texts, label)):
-            each = windows(evidence.inputs(text))
-            worst = int(each[..., 0].max(1).argmax())
-            for w in {worst} if t else {worst, k % len(each)}:
-                x.append(each[w])
-                y.append(t)
+        """A toxic text teaches by the window with the most evidence, a clean one also by another.
+
+        The network learns from evidence that other texts gave, as it will meet
+        it in new ones.  Without texts of both labels nothing is learned.
+        """
+        label, read, x, y = np.array(toxic, np.int64), [Text.read(t) for t in texts], [], []
+        if len(set(toxic)) < 2:
+            return ToxicityModel(None, GatedNetwork())
+        fold = np.zeros(len(label), np.int64)
+        for t in (0, 1):  # each fold gets its part of either label
+            fold[label == t] = np.random.default_rng(t).permutation((label == t).sum()) % _FOLDS
+        for f in range(_FOLDS):
+            others = np.flatnonzero(fold != f)
+            if len(set(label[others])) < 2:
+                continue
+            evidence = Evidence.fit([read[k] for k in others], label[others])
+            for k in np.flatnonzero(fold == f):
+                each = windows(evidence.inputs(read[k]))
+                worst = int(each[..., 0].max(1).argmax())
+                for w in {worst} if label[k] else {worst, int(k) % len(each)}:
+                    x.append(each[w])
+                    y.append(label[k])
+        network = GatedNetwork()
         if x:
-            network.fit(np.stack(x), np.array(y, np.float32), rounds)
-        return ToxicityModel(evidence, network)
+            network.fit(np.stack(x), np.array(y, np.float32), max(rounds, -(-_STEPS * 256 // len(x))))
+        return ToxicityModel(Evidence.fit(read, label), network)
 
     def score(self, texts: list[str]) -> np.ndarray:
-        """0 to 1 for each text; 0 for one without a word."""
+        """0 to 1 for each text; 0 for one without a word, and for all if nothing was learned."""
         out, held, owner = np.zeros(len(texts)), [], []
+        if self.evidence is None:
+            return out
 
         def settle() -> None:
             x, of = np.concatenate(held), np.concatenate(owner)
@@ -190,7 +222,7 @@ class ToxicityModel:
             owner.clear()
 
         for k, text in enumerate(texts):
-            inputs = self.evidence.inputs(text)
+            inputs = self.evidence.inputs(Text.read(text))
             if len(inputs):
                 held.append(windows(inputs))
                 owner.append(np.full(len(held[-1]), k))
@@ -201,17 +233,20 @@ class ToxicityModel:
         return out
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = 2000, characters: int = 20_000) -> ToxicityModel:
-    """Learns from ``text`` and ``toxic`` (0 or 1) of about ``per_label`` rows of each label.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 2000, characters: int = 100_000) -> ToxicityModel:
+    """Learns from about ``per_label`` whole texts of each value of ``toxic`` (0 or 1) in ``labels``.
 
-    The sample is drawn by a hash of ``doc_id``, so reruns agree; it and the
-    bound on each text's characters limit what reaches the driver.
+    The sample is drawn from the labels by a hash of ``doc_id``, so reruns
+    agree; only the texts drawn are then fetched.  It bounds what reaches the
+    driver, together with ``characters``: longer texts teach nothing, as a part
+    of one may not be what its label means.
     """
-    labelled = labelled.where("toxic in (0, 1) and text is not null")
-    counts = dict(labelled.groupBy("toxic").count().collect())
+    labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
+    counts = dict(labels.groupBy("toxic").count().collect())
     share = F.when(F.col("toxic") == 1, per_label / counts.get(1, 1)).otherwise(per_label / counts.get(0, 1))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003
-    rows = labelled.where(drawn).select("doc_id", "toxic", F.substring("text", 1, characters).alias("text")).toPandas()
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    # Some thousand ids, so they go to the texts.
+    rows = documents.select("doc_id", "text").where(F.length("text") <= characters).join(F.broadcast(drawn), "doc_id").toPandas()
     rows = rows.sort_values(["doc_id", "text"])
     return ToxicityModel.fit(rows["text"].tolist(), rows["toxic"].astype(int).tolist())
 

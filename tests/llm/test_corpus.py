@@ -260,6 +260,30 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r[0] <= 1 for r in odd.select(toxicity.toxicity_score(odd, model)).collect())
 
 
+def test_toxicity_with_few_labels():
+    # Made-up insults again: 25 toxic texts, each with one of five.
+    insults = ["blorp", "snarg", "vretch", "quonk", "dwib"]
+    texts = [_prose(2000 + k, 150) + (f" {insults[k // 10 % 5]} " if k % 10 == 0 else " ") + _prose(5000 + k, 80) for k in range(500)]
+    label = np.array([int(k % 10 == 0) for k in range(500)])
+    model = toxicity.ToxicityModel.fit(texts[:250], label[:250].tolist())
+    scores = model.score(texts[250:])
+    toxic, clean = scores[label[250:] == 1], scores[label[250:] == 0]
+    assert (toxic[:, None] > clean).mean() > 0.9
+
+
+def test_toxicity_learns_from_whole_texts_of_the_sample(spark):
+    rows = [(k, _prose(k, 60) + " blorp" * (k % 2)) for k in range(60)]
+    docs = spark.createDataFrame([*rows, (100, "x " * 600), (101, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(60)] + [(5, 1), (100, 1), (101, 1), (102, 0), (7, None), (None, 1)],
+                                   "doc_id long, toxic int")
+    want = toxicity.ToxicityModel.fit([t for _, t in rows], [k % 2 for k in range(60)])
+    got = toxicity.fit_toxicity(docs, labels, characters=1000)
+    assert np.array_equal(got.evidence.odds, want.evidence.odds) and got.score(["blorp " * 9]) == want.score(["blorp " * 9])
+    # Without texts of both labels nothing is learned, and no text is called toxic.
+    for some in (labels.where("toxic = 1"), labels.limit(0)):
+        assert toxicity.fit_toxicity(docs, some).score(["blorp blorp", ""]).tolist() == [0, 0]
+
+
 def test_empty_tables(nothing):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     model = language.fit_languages(nothing)
