@@ -163,6 +163,34 @@ def running_balances(accounts: DataFrame, turnover: DataFrame, opening: DataFram
                        (F.col("_cum_rub") + ob_rub).cast(AMOUNT).alias("balance_out_rub"))
 
 
+def balance_ages(balances: DataFrame, opening: DataFrame, dates: list[dt.date], lo: dt.date) -> DataFrame:
+    """Positive balances on the month ends ``dates``, split by the month in which the money came in.
+
+    ``balances`` are those of :func:`running_balances` from ``lo`` on.  The
+    oldest money leaves first, so a balance consists of the latest inflows, the
+    days on which it rose; only those since the account was last inactive
+    count.  What they don't explain came with the ``opening`` balance.
+    """
+    run = ["account_rk", "run_start"]
+    first = opening.select("account_rk", F.lit(lo).alias("run_start"), F.col("balance_out").alias("opening"))
+    days = balances.join(first, run, "left")
+    before = F.coalesce(F.lag("balance_out").over(Window.partitionBy(*run).orderBy("on_date")), F.col("opening"), F.lit(0))
+    days = days.select(*run, "on_date", "balance_out", F.greatest(F.col("balance_out") - before, F.lit(0)).alias("inflow"))
+    inflows = days.groupBy(*run, F.trunc("on_date", "month").alias("received_in")).agg(F.sum("inflow").alias("inflow"))
+
+    ends = days.where(F.col("on_date").isin(*dates) & (F.col("balance_out") > 0)).select(*run, "on_date", "balance_out")
+    parts = ends.join(inflows, run).where("received_in <= on_date")
+    later = Window.partitionBy("account_rk", "on_date").orderBy(F.desc("received_in")).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("balance_out") - F.coalesce(F.sum("inflow").over(later), F.lit(0))
+    parts = parts.select("account_rk", "on_date", "balance_out", "received_in", F.least("inflow", left).alias("amount")).where("amount > 0")
+    known = parts.groupBy("account_rk", "on_date").agg(F.sum("amount").alias("known"))
+    rest = ends.join(known, ["account_rk", "on_date"], "left").select(
+        "account_rk", "on_date", F.trunc(F.lit(lo - dt.timedelta(days=1)), "month").alias("received_in"),
+        (F.col("balance_out") - F.coalesce("known", F.lit(0))).alias("amount")).where("amount > 0")
+    out = parts.select("account_rk", "on_date", "received_in", "amount").unionByName(rest)
+    return out.select("on_date", "account_rk", "received_in", F.col("amount").cast(AMOUNT).alias("amount"))
+
+
 def balance_step(prev_day: DataFrame, turnover_day: DataFrame, spine_day: DataFrame) -> DataFrame:
     """One day of the balance recurrence from the stored previous day.
 

@@ -113,16 +113,17 @@ VERSION_COLUMNS = ("account_number", "char_type", "currency_rk", "currency_code"
 
 
 def version_on_day(facts: DataFrame, versions: DataFrame, day: str = "on_date",
-                   key: tuple[str, ...] = ("on_date", "account_rk")) -> DataFrame:
+                   key: tuple[str, ...] = ("on_date", "account_rk"), also: tuple[str, ...] = ()) -> DataFrame:
     """Inner point-in-time join: each fact row gets the account version valid
     on its ``day`` (latest start among several); rows without one drop.
 
-    ``key`` must identify fact rows.  The equi-join is on account_rk with
+    ``key`` must identify fact rows; ``also`` names further columns to take from
+    the version.  The equi-join is on account_rk with
     the validity test as a residual condition, and the tie-break window is
     partitioned by the join's own key, so no extra shuffle is needed.
     """
     v = versions.select(F.col("account_rk").alias("_vacc"), F.col(START).alias("version_date"),
-                        F.col(END).alias("_vend"), *VERSION_COLUMNS)
+                        F.col(END).alias("_vend"), *VERSION_COLUMNS, *also)
     v_cols = [c for c in VERSION_COLUMNS if c in facts.columns]
     if v_cols:
         facts = facts.drop(*v_cols)
@@ -173,3 +174,28 @@ def latest_version(versions: DataFrame) -> DataFrame:
                     .agg(F.max(F.struct(F.col(START), *[F.col(c) for c in rest])).alias("_w"))
                     .select("account_rk", *[F.col(f"_w.{c}").alias(c) for c in (START, *rest)])
                     .select(*cols))
+
+
+def timeline(versions: DataFrame) -> DataFrame:
+    """The account history as a day sees it: account_rk, valid_from, valid_to and the version's attributes.
+
+    One row per account and longest stretch of days with the same attributes,
+    each day taking the latest-starting version that covers it.  ``valid_to`` is
+    null for a stretch without an end.  Days are never listed: between two
+    neighbouring starts or ends the version is the same.
+    """
+    attributes = [F.col(c) for c in VERSION_COLUMNS]
+    v = versions.where(F.col(END).isNull() | (F.col(END) >= F.col(START)))
+    edges = v.select("account_rk", F.explode(F.array(START, F.date_add(END, 1))).alias("valid_from")).where("valid_from is not null").distinct()
+    by_day = Window.partitionBy("account_rk").orderBy("valid_from")
+    pieces = edges.withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_day), 1))
+    covers = valid_on(F.col("valid_from"))
+    pieces = (pieces.join(v.withColumnRenamed("account_rk", "_a"), (F.col("account_rk") == F.col("_a")) & covers)
+                    .groupBy("account_rk", "valid_from", "valid_to").agg(F.max(F.struct(START, *attributes)).alias("_w"))
+                    .select("account_rk", "valid_from", "valid_to", F.struct(*[F.col(f"_w.{c}").alias(c) for c in VERSION_COLUMNS]).alias("_v")))
+    goes_on = F.lag("_v").over(by_day).eqNullSafe(F.col("_v")) & (F.date_add(F.lag("valid_to").over(by_day), 1) == F.col("valid_from"))
+    pieces = pieces.withColumn("_opens", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("valid_from")))
+    pieces = pieces.withColumn("_opened", F.max("_opens").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    last = F.max_by("valid_to", "valid_from").alias("valid_to")
+    return pieces.groupBy("account_rk", F.col("_opened").alias("valid_from"), "_v").agg(last).select(
+        "account_rk", "valid_from", "valid_to", "_v.*")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.calendar import DEFAULT_CALENDAR, LedgerCalendar
+from ledgerlake.functions.dates import delivery_date
 from ledgerlake.operators import ledger, report, staging, temporal
+from ledgerlake.operators import periods as ranges
 from ledgerlake.session import side_by_side
 from ledgerlake.sources.tables import read_table
 
@@ -20,10 +23,12 @@ class LedgerRun:
     sub-plans inside one action are de-duplicated by Spark's exchange reuse.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, calendar: LedgerCalendar = DEFAULT_CALENDAR):
+    def __init__(self, spark: SparkSession, data_dir: str, calendar: LedgerCalendar = DEFAULT_CALENDAR,
+                 delivered_by: dt.date | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.cal = calendar
+        self.delivered_by = delivered_by
 
     @classmethod
     def of_tables(cls, spark: SparkSession, staged: dict[str, DataFrame], calendar: LedgerCalendar = DEFAULT_CALENDAR) -> "LedgerRun":
@@ -46,7 +51,9 @@ class LedgerRun:
         return self
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """A delivered table, or what had been delivered of it by the end of ``delivered_by``."""
+        rows = read_table(self.spark, self.data_dir, name)
+        return rows if self.delivered_by is None else rows.where(delivery_date() <= F.lit(self.delivered_by))
 
     # staged tables -----------------------------------------------------
     @cached_property
@@ -110,8 +117,15 @@ class LedgerRun:
         return report.report_periods(self.spark, arguments or self.cal.report_arguments())
 
     def trial_balance(self, arguments=None) -> DataFrame:
-        return report.trial_balance(self.accounts, self.chart, self.turnover,
-                                    self.balances_with_seed(), self.periods(arguments))
+        """Form 101 from movements summed between the dates that the reports show."""
+        periods = self.periods(arguments)
+        dates = sorted({d for p in periods.select("prev_date", "to_date").collect() for d in p})
+        in_range = F.col("oper_date").between(F.lit(self.cal.start), F.lit(self.cal.end))
+        spans = ranges.with_spans(self.accounts, self.cal.start, self.cal.end)
+        moves = ranges.moves_between(self.postings.where(in_range), spans, self.rate_table, dates)
+        balances = ranges.balances_on(moves, spans, self.seed, dates, self.cal.start)
+        seed = self.seed.select("on_date", "account_rk", "balance_out_rub")
+        return report.trial_balance(self.accounts, self.chart, moves, seed.unionByName(balances), periods)
 
     def month_end_balances(self) -> DataFrame:
         """Balance rows on each month end, with that day's account version."""

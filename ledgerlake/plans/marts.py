@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.calendar import DEFAULT_CALENDAR, LedgerCalendar
+from ledgerlake.functions.dates import parse_day_first
 from ledgerlake.functions.money import AMOUNT, SUM_AMOUNT, convert_to_roubles
 from ledgerlake.operators import ledger, statements, temporal
 from ledgerlake.plans.inputs import LedgerRun
@@ -71,7 +72,7 @@ def write_turnover(run: LedgerRun, store: MartStore, log: RunLog, dates: list[dt
     if dates is None:
         dates = [r[0] for r in run.postings.select("oper_date").distinct().collect()]
     else:
-        turnover = turnover.where(F.col("on_date").isin(*[F.lit(d) for d in dates]))
+        turnover = turnover.where(F.col("on_date").isin(*dates))
     notes = [f"on_date={d.isoformat()}" for d in sorted(dates)]
     with log.runs(DAG, "dm_account_turnover", notes) as counts:
         store.replace_slices("dm_account_turnover_f", turnover, "on_date", dates)
@@ -85,8 +86,10 @@ def write_turnover(run: LedgerRun, store: MartStore, log: RunLog, dates: list[dt
 def daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover mart for every date of the staged postings, written slice by slice."""
     store = new_store(spark, "daily_turnover")
-    run = LedgerRun(spark, data_dir).materialize(store, ("postings",))
-    return write_turnover(run, store, RunLog(store))
+    run = LedgerRun(spark, data_dir)
+    # The dates are read off one column, so that the postings are staged only once.
+    dates = run.raw("ft_posting_f").select(parse_day_first("oper_date", "-").alias("d")).where("d is not null").distinct()
+    return write_turnover(run, store, RunLog(store), [r[0] for r in dates.collect()])
 
 
 def seed_balances(spark: SparkSession, data_dir: str) -> DataFrame:

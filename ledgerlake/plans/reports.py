@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -205,6 +206,31 @@ def ledger_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.correspondence(r.postings, r.accounts, r.rate_table)
 
 
+def balance_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive month-end balances by the month in which their money came in."""
+    r = LedgerRun(spark, data_dir)
+    return ledger.balance_ages(r.balance_runs, r.seed, r.cal.month_ends(), r.cal.start)
+
+
+def report_as_filed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trial-balance figure that differs from what had been delivered when its report was due.
+
+    Each filed report is worked out from what was delivered by its own date."""
+    now = LedgerRun(spark, data_dir)
+    filed = [LedgerRun(spark, data_dir, now.cal, delivered_by=x).trial_balance([x]) for x in now.cal.report_arguments()]
+    key = ["to_date", "chapter", "ledger_account", "characteristic"]
+    measures = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in report.REPORT_COLUMNS[5:]]))
+
+    def figures(rows: DataFrame, name: str) -> DataFrame:
+        rows = rows.select(*key, measures.alias("m")).select(*key, "m.measure", F.col("m.value").alias(name))
+        return rows.withColumn("current_value" if name == "filed_value" else "filed_value", F.lit(None).cast("decimal(23,8)"))
+
+    both = figures(reduce(DataFrame.unionByName, filed), "filed_value").unionByName(figures(now.trial_balance(), "current_value"))
+    both = both.groupBy(*key, "measure").agg(F.max("filed_value").alias("filed_value"), F.max("current_value").alias("current_value"))
+    difference = F.coalesce("current_value", F.lit(0)) - F.coalesce("filed_value", F.lit(0))
+    return both.where(~F.col("filed_value").eqNullSafe(F.col("current_value"))).withColumn("difference", difference.cast("decimal(24,8)"))
+
+
 def top_accounts_by_turnover(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` accounts with the largest rouble debit turnover per month.
 

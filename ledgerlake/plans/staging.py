@@ -193,3 +193,10 @@ def valid_during(spark: SparkSession, data_dir: str, lo: dt.date = dt.date(2018,
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each account."""
     return temporal.latest_version(LedgerRun(spark, data_dir).accounts)
+
+
+def account_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account history without overlaps or needless splits, written as a table."""
+    store = new_store(spark, "account_timeline")
+    store.overwrite("account_timeline", temporal.timeline(LedgerRun(spark, data_dir).accounts))
+    return store.read("account_timeline")
