@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import parse_day_first
 from ledgerlake.operators import staging, temporal
+from ledgerlake.operators.quality import constraint_violations as count_violations
+from ledgerlake.operators.quality import repeated_keys, row_rules
 from ledgerlake.plans.inputs import LedgerRun
 from ledgerlake.plans.marts import new_store
+from ledgerlake.session import side_by_side
 from ledgerlake.sources.runlog import RunLog
-from ledgerlake.sources.store import MartStore
-from ledgerlake.sources.tables import SPECS, read_table
+from ledgerlake.sources.store import BUCKET, MartStore
+from ledgerlake.sources.tables import SPECS, TableSpec, read_table
 
 
 class ConstraintError(ValueError):
@@ -43,20 +46,39 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("ft_posting_f")
 
 
+# Buckets of a table that is updated by key; a stored table keeps the number it was written with.
+BUCKETS = 16
+
+
 def upsert(store: MartStore, name: str, staged: DataFrame, key: list[str]) -> None:
     """Insert or update ``staged`` rows by key; stored keys absent from it stay.
 
-    The merged table is computed (new rows win, others kept), staged
-    under a second name and then swapped in, because the target is read
-    while it is written.
+    Rows are kept in buckets by a hash of their key.  Only buckets that get a
+    row are read and rewritten, once; files of the others stay as they are.
     """
+    placed = staged.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(BUCKETS)).cast("int"))
     if store.stored(name):
-        old = store.read(name).join(staged.select(*key), key, "left_anti")
-        merged = staged.unionByName(old)
-    else:
-        merged = staged
-    store.overwrite(f"{name}__merged", merged)
-    store.overwrite(name, store.read(f"{name}__merged"))
+        touched = [r[0] for r in placed.select(BUCKET).distinct().collect()]
+        old = store.read_buckets(name).where(F.col(BUCKET).isin(*touched))
+        placed = placed.unionByName(old.join(staged.select(*key), key, "left_anti"))
+    store.replace_slices(name, placed, BUCKET)
+
+
+def write_checked(store: MartStore, name: str, rows: DataFrame, spec: TableSpec) -> int:
+    """Replace a table with ``rows`` unless they break a rule of ``spec``; return how many there are.
+
+    Broken rules are counted while the rows are staged.  If there is one, the
+    table stays as it was, and the error names each rule and its count."""
+    rules = {f"{c} {rule}": count for rule, c, count in row_rules(spec)}
+    found = store.overwrite(f"{name}__incoming", rows, rules | {"rows": F.count(F.lit(1))})
+    incoming, n = store.read(f"{name}__incoming"), found.pop("rows")
+    if spec.key:
+        found[f"{','.join(spec.key)} duplicate_key"] = repeated_keys(incoming, spec.key).first()[0]
+    broken = {rule: k for rule, k in found.items() if k}
+    if broken:
+        raise ConstraintError(f"{name} was not written: " + ", ".join(f"{rule}: {k}" for rule, k in sorted(broken.items())))
+    store.overwrite(name, incoming)
+    return n
 
 
 def _upsert_job(spark: SparkSession, data_dir: str, table: str, staged: DataFrame) -> DataFrame:
@@ -166,9 +188,15 @@ def trim_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation counts per table, rule and column of the delivered tables."""
-    from ledgerlake.operators.quality import constraint_violations as count_violations
+    """Violation counts per table, rule and column of the delivered tables.
+
+    Each table is then offered to the store: one without a violation is
+    written, any other is refused and logged as FAILED with its counts."""
     frames = {t: read_table(spark, data_dir, t) for t in SPECS}
+    store = new_store(spark, "constraint_violations")
+    log = RunLog(store)
+    side_by_side(lambda t=t, f=f: log.call_each("load_staging", t, {f"table={t}": lambda: write_checked(store, t, f, SPECS[t])})
+                 for t, f in frames.items())
     return count_violations(frames)
 
 

@@ -11,13 +11,18 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+# Where a table keeps its rows by key; readers don't see it.
+BUCKET = "_bucket"
+
+
 def _ident(text: str) -> str:
     return re.sub(r"[^0-9a-zA-Z_]", "_", text)
 
@@ -80,6 +85,10 @@ class MartStore:
         return True
 
     def read(self, name: str) -> DataFrame:
+        return self.read_buckets(name).drop(BUCKET)
+
+    def read_buckets(self, name: str) -> DataFrame:
+        """The table with the bucket of each row, if it is kept in buckets."""
         self.stored(name)
         return self.spark.table(self.table_name(name))
 
@@ -97,16 +106,9 @@ class MartStore:
         t = self.ensure(name, self._ddl(df), date_col)
         # The dates and row count written are observed during the write
         # itself, so the (possibly expensive) plan runs once.
-        obs = Observation(f"slices_{_ident(name)}")
-        observed = df.observe(obs, F.collect_set(F.col(date_col)).alias("dates"),
-                              F.count(F.lit(1)).alias("rows"))
+        counts = {"dates": F.collect_set(F.col(date_col)), "rows": F.count(F.lit(1))}
         # A slice goes to one task, or to several if it is large.
-        (observed.hint("rebalance", date_col).write.option("partitionOverwriteMode", "dynamic")
-                 .insertInto(t, overwrite=True))
-        try:
-            metrics = obs.get
-        except Py4JJavaError:  # Spark skips the observation of a plan it knows to be empty
-            metrics = {"dates": [r[0] for r in df.select(date_col).distinct().collect()], "rows": df.count()}
+        metrics = self._insert(t, df, counts, lambda seen: seen.hint("rebalance", date_col))
         self.spark.catalog.refreshTable(t)
         # A date without rows now needs clearing only if it had some before.
         left = set(dates or ()) - set(metrics.get("dates") or [])
@@ -122,11 +124,26 @@ class MartStore:
             self.spark.catalog.refreshTable(t)
         return int(metrics.get("rows") or 0)
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace a whole unpartitioned table."""
+    def _insert(self, table: str, df: DataFrame, counts: dict[str, Column], arrange=lambda seen: seen) -> dict:
+        """Overwrite the slices that ``df`` has rows for, or a table without slices; return ``counts`` over its rows."""
+        obs = Observation(f"write_{table}_{uuid.uuid4().hex[:8]}")
+        seen = df.observe(obs, *[c.alias(n) for n, c in counts.items()])
+        arrange(seen).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        try:
+            return obs.get
+        except Py4JJavaError:  # Spark skips the observation of a plan it knows to be empty
+            return df.agg(*[c.alias(n) for n, c in counts.items()]).first().asDict()
+
+    def overwrite(self, name: str, df: DataFrame, counts: dict[str, Column] | None = None) -> dict:
+        """Replace a whole unpartitioned table; return ``counts`` over its rows, taken while they are written."""
         t = self.ensure(name, self._ddl(df), None)
-        df.write.insertInto(t, overwrite=True)
+        found = {}
+        if counts:
+            found = self._insert(t, df, counts)
+        else:
+            df.write.insertInto(t, overwrite=True)
         self.spark.catalog.refreshTable(t)
+        return found
 
     def append(self, name: str, df: DataFrame) -> None:
         t = self.ensure(name, self._ddl(df), None)

@@ -12,6 +12,7 @@ from ledgerlake.session import run_folder
 from ledgerlake.sources import exports
 from ledgerlake.sources import extracts as ex
 from ledgerlake.sources.store import MartStore
+from ledgerlake.sources.tables import SPECS
 
 
 def _forget(store, *names):
@@ -91,3 +92,27 @@ def test_header_charset_comes_from_the_whole_file(spark, tmp_path):
     rows = [(name, 1, "Ñ÷åò".encode("latin-1")), (name, 2, b"\x98")]  # 0x98 has no character in cp1251
     spark.createDataFrame(rows, "file_name string, line_no long, line binary").write.parquet(f"{tmp_path}/extract_lines.parquet")
     assert extracts.normalize_headers(spark, str(tmp_path)).first()["raw_name"] == "Ñ÷åò"
+
+
+def test_upsert_leaves_files_of_other_keys(spark):
+    store = MartStore(spark, run_folder(spark, "test_buckets"))
+    staging.upsert(store, "t", spark.createDataFrame([(k, "old") for k in range(200)], "k int, v string"), ["k"])
+    before = set(store.spark.table(store.table_name("t")).inputFiles())
+    staging.upsert(store, "t", spark.createDataFrame([(7, "new"), (500, "new")], "k int, v string"), ["k"])
+    after = set(spark.table(store.table_name("t")).inputFiles())
+    assert len(before - after) <= 2 and len(before & after) >= staging.BUCKETS - 2
+    assert {r["k"]: r["v"] for r in store.read("t").collect()} == {k: "old" for k in range(200)} | {7: "new", 500: "new"}
+
+
+def test_a_bad_row_leaves_the_old_table(spark):
+    store, spec = MartStore(spark, run_folder(spark, "test_checked")), SPECS["md_currency_d"]
+    def rows(*codes):
+        data = [(k, dt.date(2018, 1, 1) if code else None, None, code, "x") for k, code in enumerate(codes)]
+        return spark.createDataFrame(data, spec.ddl())
+    assert staging.write_checked(store, "t", rows("643", "840"), spec) == 2
+    for bad, said in ((rows("643", "EURO"), "currency_code too_long: 1"), (rows(None, "1"), "data_actual_date not_null: 1"),
+                      (rows("1").unionByName(rows("2")), "currency_rk,data_actual_date duplicate_key: 1")):
+        with pytest.raises(staging.ConstraintError, match=said):
+            staging.write_checked(store, "t", bad, spec)
+    assert sorted(r["currency_code"] for r in store.read("t").collect()) == ["643", "840"]
+    assert staging.write_checked(store, "t", rows(), spec) == 0 and store.read("t").count() == 0
