@@ -115,6 +115,9 @@ def _packer(tokenizer_json, end_id: int, longest: int) -> Callable:
         if key not in _encoders:  # once per Python worker
             _encoders[key] = TextEncoder(tokenizer_json.value)
         encoder, end = _encoders[key], np.array([end_id], "<u4").tobytes()
+        def by_length(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(sorted(rows, key=lambda r: r[2]), columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -125,9 +128,9 @@ def _packer(tokenizer_json, end_id: int, longest: int) -> Callable:
                     at += n
                 size += len(ids)
                 if size > 1 << 24:
-                    yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+                    yield by_length(rows)
                     rows, size = [], 0
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+            yield by_length(rows)
     return pack
 
 
@@ -136,7 +139,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_length: i
     """One row per sequence: ``doc_id, start, length, doc_tokens, ids,
     sequence_id, offset``.
 
-    ``ids`` holds little-endian unsigned 32-bit ids.  Each document ends with
+    Sequences of equal length follow each other, some megabytes at a time, so
+    that a reader gets full batches of one length without sorting.  ``ids``
+    holds little-endian unsigned 32-bit ids.  Each document ends with
     ``end_id``; a null or empty text has that id alone.  Repeated rows are
     packed once each; rows without a ``doc_id`` are left out.  ``sequence_length`` must be a power of two.
     """

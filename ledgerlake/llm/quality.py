@@ -59,8 +59,9 @@ def judge_quality(documents: DataFrame, thresholds: dict = THRESHOLDS) -> DataFr
 
     A document fails the base rules with fewer than 50 words, or if more than
     half of its words lie in repeated three-word windows.  It is kept if it
-    passes them and every ratio lies within its thresholds.  A null text
-    counts as empty and fails.
+    passes them and every ratio lies within its thresholds.  The stop words
+    are those of four languages in Latin script; a text mostly in another
+    script needs none.  A null text counts as empty and fails.
     """
     text = F.coalesce("text", F.lit(""))
     words = split_words(text)
@@ -75,18 +76,22 @@ def judge_quality(documents: DataFrame, thresholds: dict = THRESHOLDS) -> DataFr
         "doc_id", let(words, counted).alias("of_words"),
         _characters_outside(text, _SPACES).alias("word_chars"),
         (F.length(text) - _characters_outside(text, SYMBOLS)).alias("n_symbols"),
+        # Letters of most other scripts take two bytes or more.
+        (2 * F.octet_length(text) > 3 * F.length(text)).alias("other_script"),
         let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"),
                                        (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
              ).alias("of_lines"))
     measured = counts.select("doc_id", "of_words.n_words", "word_chars", "n_symbols", "of_lines.n_dup_lines",
-                             "of_words.n_repeat_words", "of_words.n_stop_words", "of_lines.n_lines")
+                             "of_words.n_repeat_words", "of_words.n_stop_words", "of_lines.n_lines", "other_script")
     ratios = {
         "word_length": F.try_divide("word_chars", "n_words"),
         "symbols_per_word": F.try_divide("n_symbols", "n_words"),
         "stop_word_share": F.try_divide("n_stop_words", "n_words"),
         "repeated_line_share": F.try_divide("n_dup_lines", "n_lines"),
     }
-    rules = [F.coalesce(ratios[name] >= low, F.lit(False)) for name, (low, _) in thresholds.items() if low is not None]
+    unlisted = {"stop_word_share": F.col("other_script")}
+    rules = [F.coalesce(ratios[name] >= low, F.lit(False)) | unlisted.get(name, F.lit(False))
+             for name, (low, _) in thresholds.items() if low is not None]
     rules += [F.coalesce(ratios[name] <= high, F.lit(False)) for name, (_, high) in thresholds.items() if high is not None]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.select(

@@ -19,8 +19,14 @@ SITE_RULES = [
     url_filter.SiteRule("com", "/fr/", "allow"),
     url_filter.SiteRule("com", "/de/", "block"),
 ]
-# Hosts of casinos, pill shops and betting sites.
-SPAM_HOSTS = ["*casino*", "*free-bets*", "*-pills*"]
+# Gambling, pills, loans, adult and pirated content by host; advertising servers;
+# and pages without text of their own by path.
+UNWANTED = [
+    "*casino*", "*poker*", "*jackpot*", "*slots*", "*-bets*", "bets-*", "*sportsbet*", "*betting*",
+    "*pills*", "*viagra*", "*cialis*", "*cheap-meds*", "*payday*", "*quick-loan*", "*porn*", "*xxx*", "*escort*",
+    "*warez*", "*torrent*", "*replica-watch*", "ads.*", "adserver.*", "*.doubleclick.*", "tracker.*",
+    "*/login*", "*/signin*", "*/cart*", "*/checkout*", "*/wp-admin/*", "*/cgi-bin/*", "*/search/*", "*/tag/*", "*/print/*",
+]
 
 
 def _id_remainder(n: int):
@@ -28,8 +34,8 @@ def _id_remainder(n: int):
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pages the site rules and spam patterns let through."""
-    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES, SPAM_HOSTS)
+    """Which pages the site rules and the list of unwanted addresses let through."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES, UNWANTED)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,11 +101,14 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], blocked: Sequen
     """``page_id, host, path, rule, verdict`` for each page.
 
     The longest site rule that fits decides.  Without one, the page is blocked
-    if one of the ``blocked`` globs fits its host, else allowed.  A URL that is
+    if one of the ``blocked`` globs fits, else allowed.  A glob is for the whole
+    host, or with a ``/`` for the host and the whole path.  A URL that is
     null or has no ``://`` has an empty host and path, and is allowed.
     """
     rules = sorted(site_rules, key=lambda r: -len(r.name))
-    automaton = GlobAutomaton([r.glob for r in rules] + [f".{g}{_END_OF_HOST}*" for g in blocked])
+    pairs = [g.partition("/") for g in blocked]
+    automaton = GlobAutomaton([r.glob for r in rules] + [
+        f".{host}{_END_OF_HOST}{slash}{path if slash else '*'}" for host, slash, path in pairs])
 
     @F.pandas_udf("rule string, verdict string")
     def judge(host: pd.Series, path: pd.Series) -> pd.DataFrame:

@@ -76,6 +76,20 @@ def test_quality_counts(docs):
         assert row["base_failed"] == failed and not (failed and row["kept"])
 
 
+def test_other_scripts_need_no_stop_words(spark):
+    # Made-up sentences without a word of the list.
+    latin, cyrillic = (" ".join(w + str(k) for k in range(60)) for w in ("brelv", "слово"))
+    docs = spark.createDataFrame([(1, latin), (2, cyrillic), (3, latin + " the and of")], "doc_id long, text string")
+    assert {r["doc_id"]: r["kept"] for r in quality.judge_quality(docs).collect()} == {1: False, 2: True, 3: True}
+
+
+def test_quality_counts_symbols_and_repeated_lines(spark):
+    texts = ["a # b\n a # b\nx $$ |<\na # b\n\n\n", "*\n*\n* \n", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_symbols"], r["n_dup_lines"]) for r in quality.judge_quality(docs).collect()}
+    assert got == {0: (7, 1), 1: (3, 1), 2: (0, 0)}
+
+
 def test_repeats_are_cut_from_later_documents_only(spark):
     passage = "Gravida rutrum quisque non tellus orci. Nulla facilisi morbi tempus iaculis. " * 1 + _prose(9, 30).capitalize() + "."
     texts = [f"{_prose(10, 20)}\n{passage}\n{_prose(11, 20)}", f"{_prose(12, 20)} {passage} {_prose(13, 20).capitalize()}",
@@ -187,6 +201,8 @@ def test_packing_equals_the_tokenizer(docs):
         assert r["length"] <= 2048 and r["length"] & (r["length"] - 1) == 0
         pieces[r["doc_id"]] += np.frombuffer(r["ids"], "<u4").tolist()
     assert len({r["sequence_id"] for r in packed}) == len(packed)
+    lengths = [r["length"] for r in sorted(packed, key=lambda r: r["sequence_id"])]
+    assert sum(a != b for a, b in zip(lengths, lengths[1:])) < 12 * docs.rdd.getNumPartitions()  # equal ones together
     assert pieces == {k: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for k, t in enumerate(TEXTS)}
 
 
@@ -220,6 +236,13 @@ def test_site_rules(spark):
     assert got == list(urls.values())
 
 
+def test_unwanted_paths(spark):
+    urls = {"http://a.org/Login?x": "allow", "http://a.org/x/login/y": "block", "http://login.org/": "allow", "http://ads.b.org/x": "block"}
+    table = spark.createDataFrame([(k, u) for k, u in enumerate(urls)], "page_id long, url string")
+    got = url_filter.judge_urls(table, [], ["*/*login*", "ads.*"]).orderBy("page_id").collect()
+    assert [r["verdict"] for r in got] == list(urls.values())
+
+
 def test_language_path_is_the_best_one():
     rng = np.random.default_rng(0)
     for n in (1, 64, 65, 300):
