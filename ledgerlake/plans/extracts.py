@@ -139,19 +139,19 @@ def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered trial-balance files against the computed trial balance.
 
-    Rows of every valid exchange file are matched to the computed report by
-    (to_date, chapter, ledger_account, characteristic).  One row per key in
-    either: delivered and computed closing totals, their difference, and
-    status 'match', 'differs', 'only_delivered' or 'only_computed'.  A key
-    delivered in several valid files takes the last file's row.
+    Files can be delivered again.  The last valid file of a period, in name
+    order, stands for the whole period.  Its rows are matched to the computed
+    report by (to_date, chapter, ledger_account, characteristic).  One row per
+    key in either: delivered and computed closing totals, their difference, and
+    status 'match', 'differs', 'only_delivered' or 'only_computed'.
     """
     from ledgerlake.plans.inputs import LedgerRun
-    rows, validity = report_file_rows(_lines(spark, data_dir))
-    valid = validity.where(F.col("valid")).select("file_name")
+    lines = _lines(spark, data_dir).unionByName(read_table(spark, data_dir, "f101_redeliveries"))
+    rows, validity = report_file_rows(lines)
+    rows = rows.join(validity.where("valid").select("file_name"), "file_name", "left_semi")
+    last = rows.groupBy("to_date").agg(F.max("file_name").alias("file_name"))
     key = ["to_date", "chapter", "ledger_account", "characteristic"]
-    delivered = (rows.join(valid, "file_name", "left_semi")
-                     .groupBy(*key).agg(F.max(F.struct("file_name", "balance_out_total")).alias("_w"))
-                     .select(*key, F.col("_w.balance_out_total").alias("delivered_total")))
+    delivered = rows.join(last, ["to_date", "file_name"], "left_semi").select(*key, F.col("balance_out_total").alias("delivered_total"))
     computed = LedgerRun(spark, data_dir).trial_balance().select(
         *key, F.col("balance_out_total").alias("computed_total"))
     j = delivered.join(computed, key, "full")
