@@ -64,7 +64,9 @@ def close_months(spark: SparkSession, data_dir: str, calendar: LedgerCalendar =
     store = store or new_store(spark, "month_end_close")
     log = RunLog(store)
     stage_all(run, store, log)
-    store.insert_if_absent("dm_account_balance_f", run.seed, ["on_date", "account_rk"], partition_col="on_date")
+    note = f"on_date={calendar.seed_date.isoformat()}"
+    with log.runs(DAG, "seed_balances", [note]) as counts:
+        counts[note] = store.insert_if_absent("dm_account_balance_f", run.seed, ["on_date", "account_rk"], partition_col="on_date")
     rows = [close_month(run, store, log, lo, hi)
             for lo, hi in zip(calendar.month_starts(), calendar.month_ends())]
     schema = "to_date date, turnover_rows bigint, balance_rows bigint, report_rows bigint, export_lines bigint"

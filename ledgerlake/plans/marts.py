@@ -149,20 +149,18 @@ def daily_balance(spark: SparkSession, data_dir: str, calendar: LedgerCalendar =
 def prepare_roll_forward(run: LedgerRun, store: MartStore) -> None:
     """Write the inputs every daily step reads: turnover and the account-day
     spine by date, and the seed rows of the balance mart."""
-    if not spark_table_exists(store, "rf_turnover"):
+    # The last table written says that the others are complete.
+    if not store.stored("rf_ready"):
         store.replace_slices("rf_turnover", run.turnover_in_range(), "on_date")
         store.replace_slices("rf_spine", run.spine.select("on_date", "account_rk", "char_type"), "on_date")
         store.insert_if_absent("dm_account_balance_f", run.seed, ["on_date", "account_rk"], partition_col="on_date")
-
-
-def spark_table_exists(store: MartStore, name: str) -> bool:
-    return store.stored(name)
+        store.overwrite("rf_ready", store.spark.range(1))
 
 
 def completed_days(store: MartStore) -> set[dt.date]:
     """Days whose balance slice is completely stored: those with a
     successful finish event in the run log, written after the slice."""
-    if not spark_table_exists(store, RunLog.TABLE):
+    if not store.stored(RunLog.TABLE):
         return set()
     done = (RunLog(store).state()
             .where((F.col("task_id") == "dm_account_balance") & (F.col("status") == "SUCCESS"))
@@ -170,8 +168,7 @@ def completed_days(store: MartStore) -> set[dt.date]:
     return {dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in done if r[0].startswith("on_date=")}
 
 
-def roll_forward(run: LedgerRun, store: MartStore, stop_after: dt.date | None = None,
-                 partial_next: bool = False) -> DataFrame:
+def roll_forward(run: LedgerRun, store: MartStore, stop_after: dt.date | None = None) -> DataFrame:
     """Run the daily steps from the first day not completely stored."""
     cal = run.cal
     log = RunLog(store)
@@ -195,17 +192,6 @@ def roll_forward(run: LedgerRun, store: MartStore, stop_after: dt.date | None =
             raise
         log.record(DAG, "dm_account_balance", note, started, written)
         if stop_after is not None and d >= stop_after:
-            if partial_next and d < cal.end:
-                # Simulates a crash part-way through the next day: some of its
-                # rows (the asset accounts') land in its slice, but the run
-                # never records its successful finish.
-                nxt = d + dt.timedelta(days=1)
-                day_rows = ledger.balance_step(
-                    store.read("dm_account_balance_f").where(F.col("on_date") == F.lit(d)),
-                    turnover.where(F.col("on_date") == F.lit(nxt)),
-                    spine.where((F.col("on_date") == F.lit(nxt)) & ledger.is_asset()))
-                log.start(DAG, "dm_account_balance", [f"on_date={nxt.isoformat()}"])
-                store.replace_slices("dm_account_balance_f", day_rows, "on_date", [nxt])
             break
     return (store.read("dm_account_balance_f")
                  .where(F.col("on_date").between(F.lit(cal.start), F.lit(cal.end)))
@@ -213,13 +199,13 @@ def roll_forward(run: LedgerRun, store: MartStore, stop_after: dt.date | None =
 
 
 def backfill_resume(spark: SparkSession, data_dir: str, stop_after: dt.date = dt.date(2018, 3, 14)) -> DataFrame:
-    """Interrupt the daily roll-forward after ``stop_after`` (with the next
-    day half written), then restart it: it continues from the first day
-    without a completion marker, reading the stored day before."""
+    """Stop the daily roll-forward after ``stop_after``, then restart it: it
+    continues from the first day without a completion marker, reading the
+    stored day before."""
     store = new_store(spark, "backfill_resume")
     run = LedgerRun(spark, data_dir).materialize(store, ("accounts", "rate_table"))
     prepare_roll_forward(run, store)
-    roll_forward(run, store, stop_after=stop_after, partial_next=True)
+    roll_forward(run, store, stop_after=stop_after)
     return roll_forward(run, store)
 
 

@@ -3,8 +3,10 @@
 import datetime as dt
 from collections import Counter
 
+from ledgerlake.calendar import LedgerCalendar
 from ledgerlake.operators import ledger
 from ledgerlake.plans import marts, reruns, restatement
+from ledgerlake.plans.inputs import LedgerRun
 from ledgerlake.session import run_folder
 from ledgerlake.sources.runlog import RunLog
 from ledgerlake.sources.store import MartStore
@@ -60,3 +62,17 @@ def test_restated_marts_equal_new_ones(spark, sf_small, monkeypatch):
     assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, marts.backfill_balances(spark, sf_small).collect()))
     rows = changes.collect()
     assert rows and all(r["old_credit_rub"] != r["new_credit_rub"] or r["old_debet_rub"] != r["new_debet_rub"] for r in rows)
+
+
+def test_roll_forward_goes_on_after_a_half_written_day(spark, sf_small):
+    days = LedgerCalendar(dt.date(2017, 12, 31), dt.date(2018, 1, 1), dt.date(2018, 1, 5))
+    store = MartStore(spark, run_folder(spark, "test_roll_forward"))
+    marts.daily_balance(spark, sf_small, days, stop_after=dt.date(2018, 1, 2), store=store)
+    # The job died while it wrote the next day: some rows are there, and the run never finished.
+    some = store.read("dm_account_balance_f").where("on_date = '2018-01-02' and account_rk % 2 = 0").selectExpr(
+        "account_rk", "balance_out + 1 AS balance_out", "balance_out_rub", "date'2018-01-03' AS on_date")
+    store.replace_slices("dm_account_balance_f", some.withColumn("balance_out", some["balance_out"].cast("decimal(18,2)")), "on_date")
+    RunLog(store).start(marts.DAG, "dm_account_balance", ["on_date=2018-01-03"])
+    got = marts.daily_balance(spark, sf_small, days, store=store)
+    want = LedgerRun(spark, sf_small, days).backfill
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
