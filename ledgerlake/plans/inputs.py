@@ -116,13 +116,19 @@ class LedgerRun:
     def periods(self, arguments=None) -> DataFrame:
         return report.report_periods(self.spark, arguments or self.cal.report_arguments())
 
-    def trial_balance(self, arguments=None) -> DataFrame:
-        """Form 101 from movements summed between the dates that the reports show."""
+    def trial_balance(self, arguments=None, store=None) -> DataFrame:
+        """Form 101 from movements summed between the dates that the reports show.
+
+        Both turnover and balances need those sums.  With a ``store`` they are
+        written there first, so that the postings are read once."""
         periods = self.periods(arguments)
         dates = sorted({d for p in periods.select("prev_date", "to_date").collect() for d in p})
         in_range = F.col("oper_date").between(F.lit(self.cal.start), F.lit(self.cal.end))
         spans = ranges.with_spans(self.accounts, self.cal.start, self.cal.end)
         moves = ranges.moves_between(self.postings.where(in_range), spans, self.rate_table, dates)
+        if store is not None:
+            store.overwrite("period_moves", moves)
+            moves = store.read("period_moves")
         balances = ranges.balances_on(moves, spans, self.seed, dates, self.cal.start)
         seed = self.seed.select("on_date", "account_rk", "balance_out_rub")
         return report.trial_balance(self.accounts, self.chart, moves, seed.unionByName(balances), periods)

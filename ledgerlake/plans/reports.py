@@ -26,7 +26,7 @@ def write_trial_balance(run: LedgerRun, store: MartStore, log: RunLog, arguments
     periods = [report_period_columns_py(a) for a in arguments]
     notes = {p["to_date"]: f"on_date={a.isoformat()}" for a, p in zip(arguments, periods)}
     with log.runs(DAG, "dm_f101_round_f", list(notes.values())) as counts:
-        store.replace_slices("dm_f101_round_f", run.trial_balance(arguments), "to_date", list(notes))
+        store.replace_slices("dm_f101_round_f", run.trial_balance(arguments, store), "to_date", list(notes))
         stored = store.read("dm_f101_round_f")
         for d, n in stored.groupBy("to_date").count().collect():
             if d in notes:
@@ -60,7 +60,7 @@ def table_create_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlake.sources.tables import SPECS
     store = new_store(spark, "table_create_clone")
     for name, spec in SPECS.items():
-        store.create(name, spec.ddl())
+        store.create(name, spec.exact_ddl())
     store.create("dm_f101_round_f", REPORT_DDL, "to_date")
     store.clone("dm_f101_round_f", "dm_f101_round_f_v2")
     run = LedgerRun(spark, data_dir).materialize(store, ("accounts", "rate_table"))

@@ -44,7 +44,7 @@ class RunLog:
 
     def _append(self, rows: list[tuple]) -> None:
         with self._writing:
-            self.store.append(self.TABLE, self.spark.createDataFrame(rows, EVENT_DDL))
+            self.store.append(self.TABLE, self.spark.createDataFrame(rows, EVENT_DDL).coalesce(1))
 
     def start(self, dag_id: str, task_id: str, notes: list[str]) -> dict[str, tuple[str, dt.datetime]]:
         """Record a STARTED event for each note; return note -> (run_id, started_at)."""

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.functions.money import AMOUNT, RATE
+
 # Lineage columns every delivered row carries: the extract file it came in
 # and its line within that file.  Delivery order is (extract_file, line_no).
 LINEAGE = ("extract_file", "line_no")
@@ -26,6 +28,11 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{c} {self.types[c]}" for c in self.columns)
 
+    def exact_ddl(self) -> str:
+        """As stored for the marts: amounts and rates are decimals."""
+        exact = {c: RATE if c == "reduced_cource" else AMOUNT for c in self.columns if self.types[c] == "double"}
+        return ", ".join(f"{c} {exact.get(c, self.types[c])}" for c in self.columns)
+
 
 # The chart of accounts keeps these twelve columns; length limits are the
 # staging table's column widths.

@@ -3,6 +3,7 @@ import datetime as dt
 from ledgerlake.session import run_folder
 from ledgerlake.sources.runlog import RunLog
 from ledgerlake.sources.store import MartStore
+from ledgerlake.sources.tables import SPECS
 
 def J(d):
     return dt.date(2018, 1, d)
@@ -42,3 +43,9 @@ def test_run_log_records_failure_and_reraises(spark):
     got = {r.note if r.status == "SUCCESS" else r.task_id: (r.status, r.rows_loaded) for r in log.state().collect()}
     assert got["a"] == ("SUCCESS", 3)
     assert got["bad_task"][0] == "FAILED"
+
+
+def test_staging_tables_hold_exact_amounts():
+    ddl = {t: s.exact_ddl() for t, s in SPECS.items()}
+    assert not any("double" in d for d in ddl.values())
+    assert "balance_out decimal(18,2)" in ddl["ft_balance_f"] and "reduced_cource decimal(18,8)" in ddl["md_exchange_rate_d"]
