@@ -1,8 +1,9 @@
-"""Plans that read the postings once."""
+"""Plans that read the postings once and list account-days last."""
 
 import re
 
 from ledgerlake.operators import quality
+from ledgerlake.plans import reports
 from ledgerlake.plans.inputs import LedgerRun
 from ledgerlake.session import run_folder
 from ledgerlake.sources.store import MartStore
@@ -25,3 +26,9 @@ def test_trial_balance_reads_postings_once(spark, sf_small, monkeypatch):
     monkeypatch.setattr(MartStore, "overwrite", lambda self, name, df: scans.update({name: _posting_scans(df)}) or overwrite(self, name, df))
     report = LedgerRun(spark, sf_small).trial_balance(store=store)
     assert scans == {"period_moves": 1} and _posting_scans(report) == 0
+
+
+def test_days_are_listed_after_the_last_join(spark, sf_small):
+    """A join after it may take all account-days for a small table and collect them on the driver."""
+    plan = reports.ledger_daily_balance(spark, sf_small)._jdf.queryExecution().sparkPlan().toString()
+    assert 0 < plan.index("explode(sequence(") < plan.index("Join ")
