@@ -1,14 +1,22 @@
-"""Plans that read the postings once and list account-days last."""
+"""What plans read, shuffle and collect on the driver."""
 
+import datetime as dt
 import re
 
-from ledgerlake.operators import quality
-from ledgerlake.plans import reports
+from pyspark.sql import functions as F
+
+from ledgerlake.calendar import LedgerCalendar
+from ledgerlake.operators import ledger, quality
+from ledgerlake.plans import marts, reports
 from ledgerlake.plans.inputs import LedgerRun
 from ledgerlake.session import run_folder
 from ledgerlake.sources.store import MartStore
 
 
+def D(day: int) -> dt.date:
+    return dt.date(2018, 1, day)
+
+
 def _posting_scans(df) -> int:
     """Scans of the delivered postings in the plan that ran."""
     df.collect()
@@ -32,3 +40,15 @@ def test_days_are_listed_after_the_last_join(spark, sf_small):
     """A join after it may take all account-days for a small table and collect them on the driver."""
     plan = reports.ledger_daily_balance(spark, sf_small)._jdf.queryExecution().sparkPlan().toString()
     assert 0 < plan.index("explode(sequence(") < plan.index("Join ")
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_daily_step_collects_no_table_on_the_driver(spark):
+    day = spark.createDataFrame([(D(2), 1, "А")], "on_date date, account_rk bigint, char_type string")
+    before = spark.createDataFrame([(D(1), 1, 5, 5)], "on_date date, account_rk bigint, balance_out int, balance_out_rub int")
+    turnover = spark.createDataFrame([(1, 1, 1, 3, 3, D(2))], marts.TURNOVER_DDL.replace("decimal(18,2)", "int"))
+    step = ledger.balance_step(before, turnover, day)
+    assert "Broadcast" not in _plan(step) and [int(r.balance_out) for r in step.collect()] == [7]
