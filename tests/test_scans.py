@@ -52,3 +52,13 @@ def test_daily_step_collects_no_table_on_the_driver(spark):
     turnover = spark.createDataFrame([(1, 1, 1, 3, 3, D(2))], marts.TURNOVER_DDL.replace("decimal(18,2)", "int"))
     step = ledger.balance_step(before, turnover, day)
     assert "Broadcast" not in _plan(step) and [int(r.balance_out) for r in step.collect()] == [7]
+
+
+def test_resumed_steps_join_stored_days_without_a_shuffle(spark, sf_small):
+    store, run = marts.new_store(spark, "test_scans"), LedgerRun(spark, sf_small, LedgerCalendar(end=D(3)))
+    marts.prepare_roll_forward(run, store)
+    marts.roll_forward(run, store, stop_after=D(1))
+    step = ledger.balance_step(*[store.read(t).where(F.col("on_date") == F.lit(d)) for t, d in
+                                 (("dm_account_balance_f", D(1)), ("rf_turnover", D(2)), ("rf_spine", D(2)))])
+    assert "Exchange" not in _plan(step)
+    assert marts.roll_forward(run, store).exceptAll(run.backfill).isEmpty()
