@@ -62,3 +62,11 @@ def test_resumed_steps_join_stored_days_without_a_shuffle(spark, sf_small):
                                  (("dm_account_balance_f", D(1)), ("rf_turnover", D(2)), ("rf_spine", D(2)))])
     assert "Exchange" not in _plan(step)
     assert marts.roll_forward(run, store).exceptAll(run.backfill).isEmpty()
+
+
+def test_turnover_calls_leave_account_versions_where_they_lie(spark, sf_small, monkeypatch):
+    store, run, rows = marts.new_store(spark, "test_scans"), LedgerRun(spark, sf_small), []
+    calls = marts.turnover_calls(run, store, [D(9)])
+    monkeypatch.setattr(MartStore, "replace_slices", lambda self, name, df, *_: rows.append(df))
+    calls["on_date=2018-01-09"]()
+    assert "SortMergeJoin [account_rk" in _plan(rows[0]) and "BroadcastHashJoin [account_rk" not in _plan(rows[0])
