@@ -70,3 +70,7 @@ def test_turnover_calls_leave_account_versions_where_they_lie(spark, sf_small, m
     monkeypatch.setattr(MartStore, "replace_slices", lambda self, name, df, *_: rows.append(df))
     calls["on_date=2018-01-09"]()
     assert "SortMergeJoin [account_rk" in _plan(rows[0]) and "BroadcastHashJoin [account_rk" not in _plan(rows[0])
+
+
+def test_filed_reports_share_the_sums_of_the_postings(spark, sf_small):
+    assert "oper_date" not in _plan(reports.report_as_filed(spark, sf_small))
