@@ -74,3 +74,23 @@ def test_turnover_calls_leave_account_versions_where_they_lie(spark, sf_small, m
 
 def test_filed_reports_share_the_sums_of_the_postings(spark, sf_small):
     assert "oper_date" not in _plan(reports.report_as_filed(spark, sf_small))
+
+
+def test_statements_list_no_days(spark, sf_small):
+    """Only days with postings need a balance; an account has one row for each of the others too."""
+    assert "sequence(" not in _plan(marts.account_statements(spark, sf_small))
+
+
+def test_ages_list_no_days(spark, sf_small):
+    assert "sequence(" not in _plan(reports.balance_ageing(spark, sf_small))
+
+
+def test_turnover_calls_look_rates_up_by_currency_alone(spark, sf_small, monkeypatch):
+    store, rows = marts.new_store(spark, "test_scans"), []
+    run = LedgerRun(spark, sf_small).materialize(store, ("accounts", "rate_table"))
+    calls = marts.turnover_calls(run, store, [D(9)])
+    monkeypatch.setattr(MartStore, "replace_slices", lambda self, name, df, *_: rows.append(df))
+    calls["on_date=2018-01-09"]()
+    keys = re.findall(r"Join \[currency_rk#\d+L?(, on_date)?", _plan(rows[0]))
+    assert keys == [""]
+    assert rows[0].exceptAll(run.turnover.where(F.col("on_date") == F.lit(D(9))).select(*rows[0].columns)).isEmpty()
