@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerlake.calendar import LedgerCalendar
-from ledgerlake.operators import ledger, quality
+from ledgerlake.operators import ledger, quality, temporal
 from ledgerlake.plans import marts, reports
 from ledgerlake.plans.inputs import LedgerRun
 from ledgerlake.session import run_folder
@@ -36,6 +36,20 @@ def test_trial_balance_reads_postings_once(spark, sf_small, monkeypatch):
     assert scans == {"period_moves": 1} and _posting_scans(report) == 0
 
 
+def test_turnover_is_not_sorted_to_choose_versions(spark):
+    """Overlapping versions are resolved per account, not for each of its days."""
+    accounts = spark.createDataFrame(
+        [(D(1), None, 1, "n1", "А", 1, "810"), (D(3), D(4), 1, "n2", "П", 2, "840"), (D(9), D(8), 1, "n3", "П", 2, "840"), (D(2), D(2), 2, "n4", "А", 1, "810")],
+        "data_actual_date date, data_actual_end_date date, account_rk bigint, account_number string, char_type string, currency_rk bigint, currency_code string")
+    sums = spark.createDataFrame([(D(d), a, 1) for a in (1, 2, 3) for d in range(1, 11)], "on_date date, account_rk bigint, credit_amount int")
+    got, want = temporal.version_on_many_days(sums, accounts), temporal.version_on_day(sums, accounts)
+    assert sorted(got.select(*want.columns).collect()) == sorted(want.collect()) and got.count() == 11
+    run = LedgerRun.of_tables(spark, {"postings": spark.createDataFrame([], "extract_file string, line_no int, oper_date date, credit_account_rk bigint, "
+                                      "debet_account_rk bigint, credit_amount int, debet_amount int"), "accounts": accounts,
+                                      "rate_table": spark.createDataFrame([], "currency_rk bigint, on_date date, rate int")})
+    assert "row_number" not in run.turnover._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_days_are_listed_after_the_last_join(spark, sf_small):
     """A join after it may take all account-days for a small table and collect them on the driver."""
     plan = reports.ledger_daily_balance(spark, sf_small)._jdf.queryExecution().sparkPlan().toString()
