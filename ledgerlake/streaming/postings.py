@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import AMOUNT, SUM_AMOUNT, convert_to_roubles
-from ledgerlake.operators import ledger, staging, temporal
+from ledgerlake.operators import ledger, staging
 from ledgerlake.sources.store import MartStore
 
 RAW_POSTING_SCHEMA = ("oper_date string, credit_account_rk bigint, debet_account_rk bigint, "
@@ -21,11 +20,15 @@ class PostingTurnoverStream:
     stores these partial sums under the micro-batch id.  A replayed batch
     overwrites its own partial sums, so nothing is counted twice; the
     streaming checkpoint records which files were consumed, so a restart
-    continues with the next file.  The turnover of every date the batch
-    touched (late postings included) is then recomputed from all partial
-    sums and its slice replaced.
+    continues with the next file.  Once the files that have landed are
+    consumed, the turnover of every date they touched (late postings
+    included) is recomputed from all partial sums and its slice replaced:
+    once for all of them, as each file touches dates that others touch too.
+    What a stopped run left out of the mart is put there by the next one.
     """
 
+    MERGED = "merged_batches"
+
     def __init__(self, spark: SparkSession, landing: str, store: MartStore, checkpoint: str,
                  accounts: DataFrame, rate_table: DataFrame, files_per_trigger: int = 20):
         self.spark = spark
@@ -40,26 +43,28 @@ class PostingTurnoverStream:
         staged = staging.stage_postings(batch)
         partial = (ledger.sum_legs(staged).drop("legs")
                    .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        self.store.replace_slices("leg_sums", partial, "batch_id", [batch_id])
-        dates = [r[0] for r in self.store.read("leg_sums").where(F.col("batch_id") == batch_id)
-                 .select("on_date").distinct().collect()]
-        if dates:
+        self.store.replace_slices("leg_sums", partial, "batch_id", [batch_id], arranged=True)
+
+    def _refresh(self) -> None:
+        """Bring the mart's slices up to date with the batches that it doesn't hold yet."""
+        if not self.store.stored("leg_sums"):
+            return
+        self.store.create(self.MERGED, "batch_id bigint")
+        new = self.store.read("leg_sums").join(self.store.read(self.MERGED), "batch_id", "left_anti")
+        found = new.groupBy("on_date").agg(F.collect_set("batch_id").alias("batches")).collect()
+        if found:
+            dates = [r["on_date"] for r in found]
             self.store.replace_slices("dm_account_turnover_f", self.turnover_for(dates), "on_date", dates)
+            # Recorded last: a refresh that stops half-way is done again.
+            merged = sorted({b for r in found for b in r["batches"]})
+            self.store.append(self.MERGED, self.spark.createDataFrame([(b,) for b in merged], "batch_id bigint").coalesce(1))
 
     def turnover_for(self, dates) -> DataFrame:
-        sums = (self.store.read("leg_sums").where(F.col("on_date").isin(*[F.lit(d) for d in dates]))
-                .groupBy("on_date", "account_rk")
-                .agg(F.sum("credit_amount").cast(SUM_AMOUNT).alias("credit_amount"),
-                     F.sum("debet_amount").cast(SUM_AMOUNT).alias("debet_amount")))
-        priced = temporal.attach_rate(temporal.version_on_day(sums, self.accounts), self.rate_table)
-        return priced.select("on_date", "account_rk",
-                             F.col("credit_amount").cast(AMOUNT).alias("credit_amount"),
-                             convert_to_roubles("credit_amount", "rate").alias("credit_amount_rub"),
-                             F.col("debet_amount").cast(AMOUNT).alias("debet_amount"),
-                             convert_to_roubles("debet_amount", "rate").alias("debet_amount_rub"))
+        sums = ledger.add_sums(self.store.read("leg_sums").where(F.col("on_date").isin(*[F.lit(d) for d in dates])))
+        return ledger.turnover_of_sums(sums, self.accounts, self.rate_table, many_days=True)
 
     def run_available(self) -> None:
-        """Process every file that has landed, then stop."""
+        """Process every file that has landed, bring the mart up to date, then stop."""
         stream = (self.spark.readStream.schema(RAW_POSTING_SCHEMA)
                   .option("maxFilesPerTrigger", self.files_per_trigger)
                   .parquet(self.landing))
@@ -67,6 +72,7 @@ class PostingTurnoverStream:
              .option("checkpointLocation", self.checkpoint)
              .trigger(availableNow=True).start())
         q.awaitTermination()
+        self._refresh()
 
     def turnover(self) -> DataFrame:
         return self.store.read("dm_account_turnover_f").select(*ledger.TURNOVER_COLUMNS)
