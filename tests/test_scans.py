@@ -36,6 +36,11 @@ def test_trial_balance_reads_postings_once(spark, sf_small, monkeypatch):
     assert scans == {"period_moves": 1} and _posting_scans(report) == 0
 
 
+def test_control_totals_read_postings_once(spark, sf_small):
+    """They are made of stored sums, which the postings were read for."""
+    assert _posting_scans(reports.report_control_totals(spark, sf_small)) == 0
+
+
 def test_turnover_is_not_sorted_to_choose_versions(spark):
     """Overlapping versions are resolved per account, not for each of its days."""
     accounts = spark.createDataFrame(
