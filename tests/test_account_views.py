@@ -98,6 +98,15 @@ def test_balances_between_dates_equal_daily_ones(made_up):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_balances_between_dates_in_account_currency(made_up):
+    _, _, _, t = made_up
+    spans = periods.with_spans(t["accounts"], LO, HI)
+    moves = periods.moves_of_sums(ledger.sum_legs(t["postings"]), spans, t["rates"], ENDS, in_currency=True)
+    got = periods.balances_on(moves, spans, t["opening"], ENDS, LO)
+    want = t["balances"].where(F.col("on_date").isin(*ENDS)).select(*ledger.BALANCE_COLUMNS)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_ages_of_balances(made_up):
     _, _, opening, t = made_up
     start = {a: b for _, a, b, _ in opening}

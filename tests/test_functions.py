@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import (clean_code, convert_to_roubles, parse_day_first, report_period_columns,
                                   signed_movement, snake_case)
+from ledgerlake.functions.money import exact_sum
 
 
 def test_day_first_dates(spark):
@@ -48,3 +49,13 @@ def test_report_period(spark):
     assert got == [(dt.date(2017, 12, 1), dt.date(2017, 12, 31), dt.date(2017, 11, 30)),
                    (dt.date(2020, 2, 1), dt.date(2020, 2, 29), dt.date(2020, 1, 31)),
                    (dt.date(2018, 1, 1), dt.date(2018, 1, 3), dt.date(2017, 12, 31))]
+
+
+def test_sums_are_exact_beyond_whole_numbers(spark):
+    top = Decimal("9999999999999999.99")
+    rows = [("large", top)] * 20 + [("negative", -top)] * 20 + [("mixed", x) for x in (Decimal("-0.01"), Decimal("0.03"), None)] + [("none", None)]
+    df = spark.createDataFrame(rows, "k string, a decimal(18,2)").repartition(3)
+    got = df.groupBy("k").agg(exact_sum("a").alias("total"))
+    assert dict(map(tuple, got.collect())) == {"large": top * 20, "negative": -top * 20, "mixed": Decimal("0.02"), "none": None}
+    # Decimals of this width are slow to add.
+    assert "sum(a" not in got._jdf.queryExecution().optimizedPlan().toString()

@@ -1,6 +1,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerlake.operators import staging
 
 POSTING = ("oper_date string, credit_account_rk bigint, debet_account_rk bigint, credit_amount double, "
@@ -28,6 +30,14 @@ def test_stage_postings_rounds_and_filters(spark):
                    (dt.date(2018, 1, 6), 1, 2, None, Decimal("2.50"), "f", 5)]
 
 
+def test_filters_on_posting_dates_do_not_read_them_again(spark):
+    rows = [("5-1-2018", 1, 2, 1.0, 1.0, "f", 2), ("6-2-2018", 1, 2, 1.0, 1.0, "f", 3)]
+    staged = staging.stage_postings(spark.createDataFrame(rows, POSTING))
+    january = staged.where(F.col("oper_date").between(dt.date(2018, 1, 1), dt.date(2018, 1, 31)))
+    assert [r.line_no for r in january.collect()] == [2]
+    assert january._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def test_last_delivered_line_wins(spark):
     schema = ("data_actual_date date, data_actual_end_date date, account_rk bigint, account_number string, "
               "char_type string, currency_rk bigint, currency_code string, extract_file string, line_no bigint")
