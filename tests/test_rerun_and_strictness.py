@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import strip_ws
 from ledgerlake.plans import extracts, staging
 from ledgerlake.plans.batches import StagedBatches
+from ledgerlake.plans.reruns import balance_dates
 from ledgerlake.session import run_folder
 from ledgerlake.sources import exports
 from ledgerlake.sources import extracts as ex
@@ -116,3 +117,8 @@ def test_a_bad_row_leaves_the_old_table(spark):
             staging.write_checked(store, "t", bad, spec)
     assert sorted(r["currency_code"] for r in store.read("t").collect()) == ["643", "840"]
     assert staging.write_checked(store, "t", rows(), spec) == 0 and store.read("t").count() == 0
+
+
+def test_reruns_read_balances_of_their_own_dates():
+    todo = [("dm_account_turnover", dt.date(2018, 2, 3)), ("dm_account_balance", dt.date(2018, 3, 5)), ("dm_f101_round", dt.date(2018, 5, 1))]
+    assert balance_dates(todo) == [dt.date(2018, 3, 5), dt.date(2018, 3, 31), dt.date(2018, 4, 30)]
